@@ -54,8 +54,12 @@ def _close(a, b, rel=1e-6, abs_=1e-6) -> bool:
     return a == b
 
 
-def compare(spark_df, sql: str, base_dir: str, rel: float = 1e-6) -> list[str]:
-    """Returns a list of differences (empty when the results agree)."""
+def compare(spark_df, sql: str, base_dir: str, rel: float = 1e-6, ignore: tuple[str, ...] = ()) -> list[str]:
+    """Returns a list of differences (empty when the results agree).
+    Columns in ``ignore`` are left out of the comparison."""
+    if ignore:
+        spark_df = spark_df.drop(*ignore)
+        sql = f"SELECT * EXCLUDE ({', '.join(ignore)}) FROM ({sql})"
     cols = spark_df.columns
     got = [tuple(_norm(x) for x in r) for r in spark_df.collect()]
     con = duck(base_dir)
