@@ -109,7 +109,8 @@ class PerceptronModel:
         return df.withColumn(output, (self.margin() > F.lit(0.0)).cast("int"))
 
 
-def fit_perceptrons(df: DataFrame, features: Sequence[str], label: str, param_sets: Sequence[dict]) -> list[PerceptronModel]:
+def fit_perceptrons(df: DataFrame, features: Sequence[str], label: str, param_sets: Sequence[dict],
+                    labels: Sequence[str] | None = None) -> list[PerceptronModel]:
     """Trains one perceptron per parameter set, all in the same passes.
 
     Each epoch is one aggregate computing, for every model, the sum of
@@ -118,23 +119,26 @@ def fit_perceptrons(df: DataFrame, features: Sequence[str], label: str, param_se
     step ``eta0`` and an optional ``l2`` or ``l1`` penalty of strength
     ``alpha``. Training of a model stops after ``max_iter`` epochs or when
     it makes no training error; the weights with the fewest training
-    errors seen are kept.
+    errors seen are kept. With ``labels``, model i learns its own 0/1
+    column ``labels[i]``, so one-vs-rest models share every pass.
     """
     feats = list(features)
-    data = df.select(*[F.col(c).cast("double").alias(c) for c in feats], (F.col(label).cast("double") * 2 - 1).alias("__y")).persist()
+    ys = list(labels) if labels is not None else [label] * len(param_sets)
+    data = df.select(*[F.col(c).cast("double").alias(c) for c in feats],
+                     *[(F.col(c).cast("double") * 2 - 1).alias(f"__y{i}") for i, c in enumerate(ys)]).persist()
     k = len(param_sets)
     w = [[0.0] * len(feats) for _ in range(k)]
     b = [0.0] * k
     best = [(math.inf, list(w[i]), b[i]) for i in range(k)]
     active = [True] * k
     max_epochs = max(_int(p.get("max_iter"), 100) for p in param_sets) if param_sets else 0
-    y = F.col("__y")
     for epoch in range(max_epochs + 1):
         live = [i for i in range(k) if active[i]]
         if not live:
             break
         aggs = []
         for i in live:
+            y = F.col(f"__y{i}")
             m = F.lit(b[i])
             for wj, c in zip(w[i], feats):
                 m = m + F.lit(wj) * F.col(c)
