@@ -11,7 +11,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cairn.llm import page_text, pseudonyms, quality, token_count
+from cairn.llm import near_duplicates, page_text, pseudonyms, quality, token_count
 from cairn.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -46,3 +46,9 @@ def pseudonymised_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     setting = spark.conf.get("spark.cairn.pseudonym.key", None)
     key = setting.encode()[:64] if setting else secrets.token_bytes(32)
     return pseudonyms.pseudonymise_documents(read_table(spark, base_dir, "documents"), key)
+
+
+def near_duplicates_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    groups = near_duplicates.near_duplicate_groups(read_table(spark, base_dir, "documents"), shingle_words=2)
+    return groups.withColumnRenamed("id", "doc_id")
