@@ -11,7 +11,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cairn.llm import near_duplicates, page_text, pseudonyms, quality, token_count
+from cairn.llm import decontamination, near_duplicates, page_text, pseudonyms, quality, repeated_lines, token_count
 from cairn.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -52,3 +52,13 @@ def near_duplicates_of_documents(spark: SparkSession, base_dir: str) -> DataFram
     """Groups of documents that share four fifths of their word pairs."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, base_dir, "documents"), shingle_words=2)
     return groups.withColumnRenamed("id", "doc_id")
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or edited."""
+    return decontamination.find_benchmark_items(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def repeated_lines_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line of the documents that matches an earlier line."""
+    return repeated_lines.repeated_lines(read_table(spark, base_dir, "documents"))
