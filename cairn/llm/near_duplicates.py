@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.components import connected_components
+from cairn.llm.membership import likely_members
 from cairn.llm.stores import stored
 from cairn.llm.words import codes_of, mix, text_slices, window_codes
 
@@ -117,7 +118,7 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame, length: int
     agree = F.aggregate(F.zip_with("ma", "mb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
     likely = stored(pairs.join(one, "a").join(two, "b").where(agree >= (percent / 100 - ESTIMATE_MARGIN) * MINIMA).select("a", "b"), "likely-pairs")
     needed = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(docs.join(needed, "id"), "compared-texts")
+    texts = stored(likely_members(docs, needed, "id").join(needed, "id"), "compared-texts")
     return (
         likely.join(texts.select(F.col("id").alias("b"), F.col("text").alias("tb")), "b")
         .join(texts.select(F.col("id").alias("a"), F.col("text").alias("ta")), "a")

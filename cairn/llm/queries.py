@@ -10,8 +10,9 @@ import os
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cairn.llm import decontamination, near_duplicates, page_text, pseudonyms, quality, repeated_lines, token_count
+from cairn.llm import decontamination, mixing, near_duplicates, page_text, pseudonyms, quality, repeated_lines, repeated_passages, token_count
 from cairn.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -62,3 +63,27 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_lines_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every line of the documents that matches an earlier line."""
     return repeated_lines.repeated_lines(read_table(spark, base_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages that recur, as
+    counts and a hash of the words kept."""
+    kept = repeated_passages.without_repeated_passages(read_table(spark, base_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+# Shares of all tokens that each domain should have after mixing.
+TARGET_SHARES = {"good": 0.97, "poor": 0.03, "toxic": 0.0}
+
+
+def labelled_domains(labels: DataFrame) -> DataFrame:
+    """The domain of each labelled document."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
+    return labels.select(F.col("doc_id").alias("id"), domain.alias("domain"))
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often to use each document so that good, poor and toxic text
+    reach their target shares."""
+    labels = labelled_domains(read_table(spark, base_dir, "labels"))
+    return mixing.mix_to_targets(read_table(spark, base_dir, "documents"), labels, TARGET_SHARES).withColumnRenamed("id", "doc_id")

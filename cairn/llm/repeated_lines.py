@@ -27,6 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cairn.llm.membership import likely_members
 from cairn.llm.stores import stored
 from cairn.llm.words import codes_of, mix, text_slices
 
@@ -170,7 +171,7 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose lines match on their full sets."""
     ends = F.explode(F.array(F.struct("doc", "line"), F.struct(F.col("first_doc").alias("doc"), F.col("first_line").alias("line")))).alias("e")
     needed = pairs.select(ends).select("e.*").groupBy("doc").agg(F.collect_set("line").alias("lines"))
-    split = docs.join(needed, "doc").select("doc", "lines", F.split("text", "\n").alias("all"))
+    split = likely_members(docs, needed, "doc").join(needed, "doc").select("doc", "lines", F.split("text", "\n").alias("all"))
     one = F.explode(F.transform("lines", lambda i: F.struct(i.alias("line"), F.get("all", i).alias("words")))).alias("l")
     lines = stored(split.select("doc", one).select("doc", "l.line", "l.words").where("words IS NOT NULL").distinct(), "compared-lines")
     first = lines.select(F.col("doc").alias("first_doc"), F.col("line").alias("first_line"), F.col("words").alias("first_words"))
