@@ -29,7 +29,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    return without_repeated_lines(docs)
+    return without_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -43,8 +43,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 def mixing(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents to use, with ``rate`` and the number of ``copies``."""
     labels = labelled_domains(read_table(spark, base_dir, "labels"))
-    rates = mix_to_targets(docs, labels, TARGET_SHARES).select(F.col("id").alias("doc_id"), "rate", "copies")
-    return docs.join(rates.where("copies > 0"), "doc_id")
+    rates = mix_to_targets(docs, labels, TARGET_SHARES).select(F.col("id").alias("doc_id"), "rate", "copies").dropDuplicates(["doc_id"])
+    return docs.join(rates, "doc_id", "left").where("copies IS NULL OR copies > 0")
 
 
 STAGES = [
