@@ -12,6 +12,9 @@ from __future__ import annotations
 import numpy as np
 
 
+_ONE, _SIX, _LOW = np.uint64(1), np.uint64(6), np.uint64(63)
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Starts of the suffixes in order, by doubling the compared length."""
     rank, length = text.astype(np.int64) + 1, 1
@@ -41,23 +44,25 @@ class TextIndex:
             padded = np.zeros((len(ones) // 64 + 1) * 64, bool)
             padded[:len(ones)] = ones
             blocks = np.packbits(padded, bitorder="little").view(np.uint64)
-            before = np.concatenate(([0], np.cumsum(np.bitwise_count(blocks), dtype=np.int64)))[:-1]
-            self.levels.append((bit, blocks, before, len(ones) - int(ones.sum())))
+            before = np.concatenate(([0], np.cumsum(np.bitwise_count(blocks), dtype=np.uint64)))[:-1].astype(np.uint64)
+            self.levels.append((bit, blocks, before, np.uint64(len(ones) - int(ones.sum()))))
             last = np.concatenate((last[~ones], last[ones]))
         everyone = np.arange(symbols)
         self.base = self._trace(np.zeros(symbols, np.int64), everyone)
 
     def _trace(self, at: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        at = at.astype(np.uint64)
         for bit, blocks, before, zeros in self.levels:
-            block = at >> 6
-            ones = before[block] + np.bitwise_count(blocks[block] & ((np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)))
-            at = np.where(symbol >> bit & 1, zeros + ones, at - ones)
-        return at
+            block = (at >> _SIX).view(np.int64)
+            ones = before[block] + np.bitwise_count(blocks[block] & ((_ONE << (at & _LOW)) - _ONE))
+            at = np.where(symbol & (1 << bit), ones + zeros, at - ones)
+        return at.view(np.int64)
 
     def extend(self, low: np.ndarray, high: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ranges after putting ``symbol`` in front of each pattern."""
         start = self.first[symbol] - self.base[symbol]
-        return start + self._trace(low, symbol), start + self._trace(high, symbol)
+        both = self._trace(np.concatenate((low, high)), np.concatenate((symbol, symbol)))
+        return start + both[:len(low)], start + both[len(low):]
 
 
 def first_unique(index: TextIndex, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

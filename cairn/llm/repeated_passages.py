@@ -37,6 +37,9 @@ from cairn.llm.words import codes_of, covered, mix, starts_within, text_slices,
 WINDOW_WORDS, ANCHOR_WORDS = 35, 8
 PER_WINDOW = WINDOW_WORDS - ANCHOR_WORDS + 1
 
+# Windows of one stretch. Without a loop there are PER_WINDOW at most.
+MOST_WINDOWS = 2 * PER_WINDOW
+
 # Words that one index holds, and different stretches of one anchor that
 # still go into an index.
 SHARD_WORDS, SHARD_STRETCHES = 400_000, 20_000
@@ -69,6 +72,12 @@ def text_stretches(codes: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]
     stop[:-1] &= ~valid[1:] | (anchors[1:] != anchors[:-1])
     first, last = np.flatnonzero(new), np.flatnonzero(stop)
 
+    # A looping text can keep one anchor for long; it is cut from its start.
+    pieces = (last - first) // MOST_WINDOWS + 1
+    piece = np.arange(int(pieces.sum())) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    first, last = np.repeat(first, pieces) + piece * MOST_WINDOWS, np.repeat(last, pieces)
+    last = np.minimum(last, first + MOST_WINDOWS - 1)
+
     # A stretch may repeat a window inside itself only if its anchor
     # occurs in it twice.
     padded = np.concatenate((np.zeros(PER_WINDOW - 1, np.uint64), anchors, np.zeros(PER_WINDOW - 1, np.uint64)))
