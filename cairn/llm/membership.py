@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 PLACES = 1 << 22
 
 
-def likely_members(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """The rows of ``df`` whose ``column`` may occur in ``keys``: all that
+def likely_members(df: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """The rows of ``df`` whose ``columns`` may occur in ``keys``: all that
     do, and few others while ``keys`` is small against the map."""
-    place = F.xxhash64(column).bitwiseAND(F.lit(PLACES - 1))
+    place = F.xxhash64(*columns).bitwiseAND(F.lit(PLACES - 1))
     used = np.zeros(PLACES, bool)
     # Every place comes to the driver once at most.
     used[[r[0] for r in keys.select(place).distinct().toLocalIterator()]] = True

@@ -39,7 +39,7 @@ LEAST_WORDS = 5
 COUNTED_PLACES = 1 << 16
 
 # Matches of one line kept per shared word until the full sets decide.
-CANDIDATES = 2
+CANDIDATES = 4
 
 
 def word_counts(docs: DataFrame, text_col: str) -> np.ndarray:
@@ -61,13 +61,50 @@ def word_counts(docs: DataFrame, text_col: str) -> np.ndarray:
     return out
 
 
+# Lines whose words are sorted at once; their number takes 20 bits.
+MOST_LINES = 1 << 20
+
+_SET_FIELDS = [("line", pa.int32()), ("size", pa.int32()), ("code", pa.int64()), ("map1", pa.int64()), ("map2", pa.int64()), ("prefix", pa.list_(pa.int32()))]
+
+
+def word_sets(codes: np.ndarray, cuts: np.ndarray, rank: np.ndarray) -> dict[str, np.ndarray]:
+    """The word sets of lines given by their word codes and bounds: the
+    ``index`` of each line with enough distinct words, the ``size``, the
+    ``code`` and parity maps of its set, and the ``prefix`` words of all
+    lines in one array, ``length`` of them for each."""
+    # One number holds line, rarity and word, so one sort orders them all.
+    # 36 bits tell the words of a line apart.
+    line = np.repeat(np.arange(len(cuts) - 1, dtype=np.uint64), np.diff(cuts))
+    keys = np.sort(line << np.uint64(44) | rank[(codes & np.uint64(COUNTED_PLACES - 1)).astype(np.int64)] << np.uint64(36) | mix(codes) >> np.uint64(28))
+    keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))] if len(keys) else keys
+    owner = (keys >> np.uint64(44)).astype(np.int64)
+    size = np.bincount(owner, minlength=len(cuts) - 1)
+    index = np.flatnonzero(size >= LEAST_WORDS)
+    inside = size[owner] >= LEAST_WORDS
+    keys, owner, size = keys[inside] & np.uint64((1 << 44) - 1), owner[inside], size[index]
+    start = np.cumsum(size) - size
+    bit = np.uint64(1) << (keys & np.uint64(63))
+    half = (keys >> np.uint64(6)) & np.uint64(1) == 1
+    length = size - -(-4 * size // 5) + 1
+    leading = np.arange(len(keys)) - np.repeat(start, size) < np.repeat(length, size)
+
+    def per_line(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return combine.reduceat(values, start).view(np.int64) if len(start) else np.zeros(0, np.int64)
+
+    return {
+        "index": index, "size": size, "length": length, "code": per_line(np.add, mix(keys)),
+        "map1": per_line(np.bitwise_xor, np.where(half, bit, np.uint64(0))), "map2": per_line(np.bitwise_xor, np.where(half, np.uint64(0), bit)),
+        "prefix": keys[leading].astype(np.uint32).view(np.int32),
+    }
+
+
 def line_sets(text: str | Column, rank: Broadcast) -> Column:
     """Per line with enough distinct words: its place in the text, the
     size and codes of its word set and the words of its prefix."""
     kind = "array<struct<line int, size int, code long, map1 long, map2 long, prefix array<int>>>"
 
     def sets(texts: pa.Array) -> pa.Array:
-        line, size, code, map1, map2, prefix, ends = [], [], [], [], [], [], [0]
+        parts, ends = [], [0]
         for part in text_slices(texts):
             lines, places, owners = [], [], []
             for i, text in enumerate(part):
@@ -76,30 +113,20 @@ def line_sets(text: str | Column, rank: Broadcast) -> Column:
                         lines.append(words)
                         places.append(at)
                         owners.append(i)
-            codes, cuts = codes_of(lines)
-            # Rarity leads the code of a word, so sorting orders by it.
-            keys = (rank.value[(codes & np.uint64(COUNTED_PLACES - 1)).astype(np.int64)] << np.uint64(56)) | (mix(codes) >> np.uint64(8))
-            per_text = np.zeros(len(part), np.int64)
-            for place, owner, start, end in zip(places, owners, cuts[:-1].tolist(), cuts[1:].tolist()):
-                words = np.sort(keys[start:end])
-                words = words[np.concatenate(([True], words[1:] != words[:-1]))]
-                n = len(words)
-                if n < LEAST_WORDS:
-                    continue
-                bits = np.bitwise_xor.reduce(np.uint64(1) << (words & np.uint64(63)))
-                more = np.bitwise_xor.reduce(np.uint64(1) << ((words >> np.uint64(6)) & np.uint64(63)))
-                line.append(place)
-                size.append(n)
-                code.append(int(np.sum(mix(words), dtype=np.uint64).view(np.int64)))
-                map1.append(int(bits.view(np.int64)))
-                map2.append(int(more.view(np.int64)))
-                prefix.append((words[:n - -(-4 * n // 5) + 1] >> np.uint64(12)).astype(np.uint32).view(np.int32))
-                per_text[owner] += 1
-            ends.extend((ends[-1] + np.cumsum(per_text)).tolist())
-        values = pa.StructArray.from_arrays(
-            [pa.array(line, pa.int32()), pa.array(size, pa.int32()), pa.array(code, pa.int64()), pa.array(map1, pa.int64()), pa.array(map2, pa.int64()), pa.array(prefix, pa.list_(pa.int32()))],
-            names=["line", "size", "code", "map1", "map2", "prefix"],
-        )
+            counts = np.zeros(len(part), np.int64)
+            for start in range(0, len(lines), MOST_LINES):
+                found = word_sets(*codes_of(lines[start:start + MOST_LINES]), rank.value)
+                at = found.pop("index") + start
+                found["line"] = np.array(places, np.int32)[at]
+                parts.append(found)
+                counts += np.bincount(np.array(owners, np.int64)[at], minlength=len(part))
+            ends.extend((ends[-1] + np.cumsum(counts)).tolist())
+        if not parts:
+            return pa.array([[] for _ in texts], pa.list_(pa.struct([(n, k) for n, k in _SET_FIELDS])))
+        whole = {name: np.concatenate([p[name] for p in parts]) for name in parts[0]}
+        cuts = np.concatenate(([0], np.cumsum(whole["length"])))
+        whole["prefix"] = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(whole["prefix"], pa.int32()))
+        values = pa.StructArray.from_arrays([pa.array(whole[n]).cast(k) for n, k in _SET_FIELDS], names=[n for n, _ in _SET_FIELDS])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
     return F.arrow_udf(sets, kind)(text)
@@ -122,8 +149,8 @@ def _candidates(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
         at, at_other = place[active], place[other]
         possible = np.minimum(at, at_other) + 1 + np.minimum(sizes - at - 1, sizes_other - at_other - 1)
         apart = sum(np.bitwise_count((m[active] ^ m[other]).view(np.uint64)).astype(np.int64) for m in (rows["map1"], rows["map2"]))
-        # Each map alone bounds the number of differing words.
-        hit = (5 * np.minimum(sizes, sizes_other) >= 4 * np.maximum(sizes, sizes_other)) & (possible >= need) & (apart <= 2 * (sizes + sizes_other - 2 * need))
+        # Every word that differs changes one bit of the two maps.
+        hit = (5 * np.minimum(sizes, sizes_other) >= 4 * np.maximum(sizes, sizes_other)) & (possible >= need) & (apart <= sizes + sizes_other - 2 * need)
         later.append(active[hit])
         earlier.append(other[hit])
         found[active[hit]] += 1
@@ -170,10 +197,9 @@ def same_lines(a: str | Column, b: str | Column) -> Column:
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose lines match on their full sets."""
     ends = F.explode(F.array(F.struct("doc", "line"), F.struct(F.col("first_doc").alias("doc"), F.col("first_line").alias("line")))).alias("e")
-    needed = pairs.select(ends).select("e.*").groupBy("doc").agg(F.collect_set("line").alias("lines"))
-    split = likely_members(docs, needed, "doc").join(needed, "doc").select("doc", "lines", F.split("text", "\n").alias("all"))
-    one = F.explode(F.transform("lines", lambda i: F.struct(i.alias("line"), F.get("all", i).alias("words")))).alias("l")
-    lines = stored(split.select("doc", one).select("doc", "l.line", "l.words").where("words IS NOT NULL").distinct(), "compared-lines")
+    needed = stored(pairs.select(ends).select("e.*").distinct(), "needed-lines")
+    every = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "words"))
+    lines = stored(likely_members(every, needed, "doc", "line").join(needed, ["doc", "line"]).distinct(), "compared-lines")
     first = lines.select(F.col("doc").alias("first_doc"), F.col("line").alias("first_line"), F.col("words").alias("first_words"))
     return pairs.join(lines, ["doc", "line"]).join(first, ["first_doc", "first_line"]).where(same_lines("words", "first_words")).select(
         "doc", "line", "first_doc", "first_line"
