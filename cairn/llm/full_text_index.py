@@ -32,7 +32,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 
 class TextIndex:
-    """Index of ``text``, whose symbols are 0 .. ``symbols`` - 1."""
+    """Index of ``text``, whose symbols are 0 .. ``symbols`` - 1. It must
+    end in 0, which no pattern may hold."""
 
     def __init__(self, text: np.ndarray, symbols: int):
         self.size = len(text)

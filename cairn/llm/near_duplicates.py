@@ -38,7 +38,7 @@ MINIMA = BANDS * BAND_MINIMA
 ESTIMATE_MARGIN = 0.2
 
 # Open pairs per bucket member up to which all are tried at once.
-OPEN_PAIRS_PER_MEMBER = 8
+OPEN_PAIRS_PER_MEMBER = 1
 
 # Comparisons with a drawn member before all open pairs are tried anyway.
 LEAD_TURNS = 4

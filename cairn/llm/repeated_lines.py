@@ -222,9 +222,16 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         match_sorted, "doc long, line int, first_doc long, first_line int, more boolean"
     )
     pairs = stored(pairs.groupBy("doc", "line", "first_doc", "first_line").agg(F.max("more").alias("more")), "line-pairs")
-    matched = stored(_verified(pairs, docs), "matched-lines")
 
-    # Lines whose kept candidates all failed may have others.
+    # Nearly every line matches its earliest candidate. The other
+    # candidates are compared for the rest only.
+    lead = F.min(F.struct("first_doc", "first_line")).alias("lead")
+    leading = pairs.groupBy("doc", "line").agg(lead).select("doc", "line", "lead.first_doc", "lead.first_line")
+    matched = stored(_verified(leading, docs), "matched-lines")
+    others = pairs.drop("more").join(matched, ["doc", "line"], "left_anti").join(leading, ["doc", "line", "first_doc", "first_line"], "left_anti")
+    matched = stored(matched.unionByName(_verified(others, docs)), "matched-lines")
+
+    # Lines whose kept candidates all failed may have more.
     undecided = pairs.groupBy("doc", "line").agg(F.max("more").alias("more")).where("more").join(matched, ["doc", "line"], "left_anti").select("doc", "line")
     undecided = stored(undecided, "undecided-lines")
     if undecided.take(1):
