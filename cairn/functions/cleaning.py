@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that is digits with at most one dot somewhere, and at least one digit.
-NUMERIC_TEXT_PATTERN = r"^[0-9]*\.?[0-9]*$"
+NUMERIC_TEXT_PATTERN = r"^[0-9]*\.?[0-9]*\z"
 
 
 def _col(c: str | Column) -> Column:

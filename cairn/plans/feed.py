@@ -264,7 +264,7 @@ def attach_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     output key is checked to be unique before the frame is returned.
     """
     paired, unknown = attach_outcomes_with_report(spark, base_dir)
-    log.info("outcome rows naming no known claim: %d", unknown.count())
+    log.warning("outcome rows naming no known claim: %d", unknown.count())
     assert_unique(paired, ["claim_id"])
     return paired
 

@@ -365,7 +365,7 @@ def binary_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     of unmapped values per column is logged."""
     cc = with_parsed_dates(claims(spark, base_dir), ["c2_date", "c3_date"]).withColumn("first_report_submitter", first_report_submitter())
     coded, report = encode_binary(cc, BINARY_COLUMNS, BINARY_ONES, BINARY_ZEROS)
-    log.info("unmapped two-valued entries: %s", report.first().asDict())
+    log.warning("unmapped two-valued entries: %s", report.first().asDict())
     return coded.select("claim_id", *BINARY_COLUMNS)
 
 

@@ -3,7 +3,6 @@ folder that jobs use for checkpoints and stored tables."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,9 +53,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one job run."""
+    """The path of a new, unique folder under the checkpoint root for one
+    job run. The first write creates it."""
     root = checkpoint_root(spark)
-    path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any storage that Spark can reach."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)

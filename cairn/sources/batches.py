@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from cairn.functions.dates import is_bad_date_text, parse_ymd
 from cairn.plans.common import CURRENT_CLAIMS_CTE, DATE_COLUMNS, LOAD_COLUMNS, sql_ymd
-from cairn.session import job_folder
+from cairn.session import job_folder, path_exists
 from cairn.sources.claims import _version_order
 from cairn.sources.tables import CLAIM_RECORD_SCHEMA
 
@@ -56,10 +56,12 @@ def validate_batches(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted.withColumns(exprs), ruled.where(F.col("rule").isNotNull())
 
 
-def _committed(spark: SparkSession, manifest: str) -> DataFrame | None:
-    if "://" not in manifest and not os.path.isdir(manifest):
-        return None
-    return spark.read.parquet(manifest)
+LOADS = "source_file string, load string"
+MERGES = "source_file string, version int, folder string"
+
+
+def _committed(spark: SparkSession, manifest: str, schema: str) -> DataFrame | None:
+    return spark.read.schema(schema).parquet(manifest) if path_exists(spark, manifest) else None
 
 
 def load_batches(spark: SparkSession, raw: DataFrame, target: str) -> str:
@@ -67,7 +69,7 @@ def load_batches(spark: SparkSession, raw: DataFrame, target: str) -> str:
     (curated rows, quarantine and manifest folders). Returns the load id,
     or an empty string when every file was already loaded."""
     manifest = os.path.join(target, "manifest")
-    done = _committed(spark, manifest)
+    done = _committed(spark, manifest, LOADS)
     files = raw.select("source_file").distinct()
     if done is not None:
         files = files.join(done.select("source_file"), "source_file", "left_anti")
@@ -84,7 +86,7 @@ def load_batches(spark: SparkSession, raw: DataFrame, target: str) -> str:
 
 def committed_rows(spark: SparkSession, target: str, part: str = "curated") -> DataFrame:
     """Rows of all committed loads of ``part`` (``curated`` or ``quarantine``)."""
-    done = _committed(spark, os.path.join(target, "manifest"))
+    done = _committed(spark, os.path.join(target, "manifest"), LOADS)
     loads = [r["load"] for r in done.select("load").distinct().collect()] if done is not None else []
     paths = [os.path.join(target, part, f"load={x}") for x in loads]
     if not paths:
@@ -148,22 +150,24 @@ def merge_claim_batches(spark: SparkSession, base_dir: str, target: str | None =
     target = target or job_folder(spark, "merged-claims")
     manifest = os.path.join(target, "manifest")
     raw = read_batch_table(spark, base_dir)
-    done = _committed(spark, manifest)
+    done = _committed(spark, manifest, MERGES)
     done_files = {r["source_file"] for r in done.select("source_file").collect()} if done is not None else set()
-    versions = sorted({r["version"] for r in done.select("version").distinct().collect()}) if done is not None else []
+    versions = sorted(tuple(r) for r in done.select("version", "folder").distinct().collect()) if done is not None else []
     files = sorted(r["source_file"] for r in raw.select("source_file").distinct().collect())
     pending = [f for f in files if f not in done_files]
-    state = spark.read.parquet(os.path.join(target, "state", f"v={versions[-1]}")) if versions else None
-    version = versions[-1] if versions else 0
+    version, folder = versions[-1] if versions else (0, "")
+    state = spark.read.parquet(os.path.join(target, "state", folder)) if folder else None
     size = max(1, -(-len(pending) // max(steps, 1)))
     for start in range(0, len(pending), size):
         chunk = pending[start:start + size]
         chunk_df = spark.createDataFrame([(f,) for f in chunk], "source_file string")
         batch = raw.join(chunk_df, "source_file", "left_semi")
         version += 1
-        path = os.path.join(target, "state", f"v={version}")
+        # A stopped step leaves a folder that no manifest entry names.
+        folder = f"{version}-{uuid.uuid4().hex}"
+        path = os.path.join(target, "state", folder)
         _merge_step(state, batch).write.parquet(path)
-        chunk_df.withColumn("version", F.lit(version)).write.mode("append").parquet(manifest)
+        chunk_df.withColumns({"version": F.lit(version), "folder": F.lit(folder)}).write.mode("append").parquet(manifest)
         state = spark.read.parquet(path)
     if state is None:
         return spark.createDataFrame([], MERGED_SCHEMA)

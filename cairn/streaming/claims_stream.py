@@ -22,7 +22,7 @@ from cairn.functions.dates import epoch_micros_ntz, parse_ymd
 from cairn.plans.common import CURRENT_CLAIMS_CTE, LABELS_CTE, sql_ymd
 from cairn.sources.claims import _version_order, normalise_label
 from cairn.sources.tables import CLAIM_OUTCOME_SCHEMA, CLAIM_RECORD_SCHEMA
-from cairn.session import job_folder
+from cairn.session import job_folder, path_exists
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, schema, files_per_trigger: int = 1) -> DataFrame:
@@ -50,7 +50,7 @@ def run_to_updates(stream: DataFrame, folder: str, query_name: str) -> str:
 
 def latest_updates(spark: SparkSession, updates: str, keys: list[str], columns: list[str], schema: str) -> DataFrame:
     """The last emitted row of every key across all batch folders."""
-    if not os.path.isdir(updates) and "://" not in updates:
+    if not path_exists(spark, updates):
         return spark.createDataFrame([], schema)
     rows = spark.read.parquet(updates)
     best = rows.groupBy(*keys).agg(F.max(F.struct("batch", *[c for c in columns if c not in keys])).alias("__l"))
