@@ -9,9 +9,10 @@ joined into components.
 Documents with equal sets are folded into one before anything is compared.
 In a bucket of many, members are compared with one member at a time and
 only while they belong to different components, so a group of thousands of
-copies costs a few comparisons each, not one for every pair. When few open
-pairs are left, all of them are tried, so no link between components is
-lost.
+copies costs a few comparisons each, not one for every pair. The pairs that
+stay open are all tried, so no link between components is lost: a bucket is
+cut into tiles of bounded size, whose tasks hold the full sets and return
+links only.
 
 Null and empty texts have no shingles and link with nothing. A document
 with fewer words than a shingle is one shingle.
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,11 +39,12 @@ MINIMA = BANDS * BAND_MINIMA
 # A signature estimate of a pair at 0.8 falls below 0.6 once in 10 million.
 ESTIMATE_MARGIN = 0.2
 
-# Open pairs per bucket member up to which all are tried at once.
+# Open pairs per bucket member up to which all are tried at once. Beyond
+# it, members are compared with a drawn one while that halves the pairs.
 OPEN_PAIRS_PER_MEMBER = 8
 
-# Comparisons with a drawn member before all open pairs are tried anyway.
-LEAD_TURNS = 4
+# Shingles on either side of a tile, which a task holds in memory.
+TILE_SHINGLES = 2_000_000
 
 _RANDOM = np.random.default_rng(20240229)
 _FACTORS = (_RANDOM.integers(0, 1 << 32, (MINIMA, 1), np.uint64).astype(np.uint32) | np.uint32(1))
@@ -126,6 +129,77 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame, length: int
     )
 
 
+def shingles(text: str | Column, length: int) -> Column:
+    """The sorted codes of the text's shingles."""
+
+    def codes(texts: pa.Array) -> pa.Array:
+        sets = [s.view(np.int64) for part in text_slices(texts) for s in shingle_sets(part, length)]
+        ends = np.cumsum([0, *map(len, sets)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets) if sets else [], pa.int64()))
+
+    return F.arrow_udf(codes, "array<long>")(text)
+
+
+def tile_links(tile: pa.Table, percent: int) -> pa.Table:
+    """Links (a, b) that join the components of a tile: each row marked
+    ``probe`` is compared with all rows marked ``target`` outside its
+    component, first by signature and then by the full set."""
+    tile = tile.filter(pc.greater(pc.list_value_length(tile["shingles"]), 0)).sort_by([("target", "descending"), ("id", "ascending")]).combine_chunks()
+    ids, component, small, probe, target = (tile[c].to_numpy() for c in ("id", "component", "small", "probe", "target"))
+    targets = int(target.sum())
+    if not len(ids):
+        return pa.table({"a": tile["id"], "b": tile["id"]})
+    sketch = tile["sketch"].combine_chunks().flatten().to_numpy().reshape(len(ids), MINIMA)
+    size = tile["shingles"].combine_chunks().value_lengths().to_numpy().astype(np.int64)
+    values, codes = np.unique(tile["shingles"].combine_chunks().flatten().to_numpy(), return_inverse=True)
+    start = np.cumsum(size) - size
+    theirs = codes[:int(size[:targets].sum())]
+    mine = np.zeros(len(values), np.uint8)
+    component, a, b = component.copy(), [], []
+    for x in np.flatnonzero(probe) if targets else []:
+        # Two small components meet twice; the smaller id asks.
+        asked = (component[:targets] != component[x]) & (~small[:targets] | (ids[:targets] > ids[x]))
+        asked &= 100 * np.minimum(size[:targets], size[x]) >= percent * np.maximum(size[:targets], size[x])
+        asked = np.flatnonzero(asked)
+        asked = asked[np.count_nonzero(sketch[asked] == sketch[x], axis=1) >= (percent / 100 - ESTIMATE_MARGIN) * MINIMA]
+        if not len(asked):
+            continue
+        own = codes[start[x]:start[x] + size[x]]
+        mine[own] = 1
+        both = np.add.reduceat(mine[theirs], start[:targets], dtype=np.int64)[asked]
+        mine[own] = 0
+        linked = asked[100 * both >= percent * (size[x] + size[asked] - both)]
+        for y in linked[np.unique(component[linked], return_index=True)[1]]:
+            a.append(ids[x])
+            b.append(ids[y])
+            component[component == component[y]] = component[x]
+    return pa.table({"a": pa.array(a, tile["id"].type), "b": pa.array(b, tile["id"].type)})
+
+
+def _links_between(inside: DataFrame, signed: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links (a, b) between the components that meet in a bucket, for
+    ``inside`` (bucket, id, component). The largest component of a bucket
+    is not compared with itself."""
+    sketch = F.transform("minima", lambda m: m.bitwiseAND(127).cast("tinyint")).alias("sketch")
+    inside = stored(inside.join(signed.select("id", "n_shingles"), "id"), "open-members")
+    parts = inside.groupBy("bucket", "component").agg(F.sum("n_shingles").alias("volume"))
+    cuts = parts.groupBy("bucket").agg(F.max_by("component", F.struct("volume", "component")).alias("main"), F.sum("volume").alias("whole"), F.max("volume").alias("most"))
+    cuts = cuts.select("bucket", "main", F.ceil((F.col("whole") - F.col("most")) / TILE_SHINGLES).alias("rows"), F.ceil(F.col("whole") / TILE_SHINGLES).alias("columns"))
+    dealt = inside.join(cuts, "bucket").withColumn("small", F.col("component") != F.col("main"))
+    dealt = dealt.withColumn("row", F.pmod(F.xxhash64("id"), "rows")).withColumn("column", F.pmod(F.xxhash64("id", F.lit(1)), "columns"))
+    across = F.transform(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1), lambda c: F.struct(F.col("row").alias("r"), c.alias("c")))
+    down = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1), lambda r: F.struct(r.alias("r"), F.col("column").alias("c")))
+    tiles = dealt.withColumn("t", F.explode(F.when(F.col("small"), F.array_union(across, down)).otherwise(down))).select(
+        F.xxhash64("bucket", "t.r", "t.c").alias("tile"), "id", "component", "small",
+        (F.col("small") & (F.col("t.r") == F.col("row"))).alias("probe"), (F.col("t.c") == F.col("column")).alias("target"),
+    )
+    needed = inside.select("id").distinct()
+    sets = likely_members(docs, needed, "id").join(needed, "id").select("id", shingles("text", length).alias("shingles"))
+    full = tiles.join(sets.join(signed.select("id", sketch), "id"), "id")
+    kind = docs.schema["id"].dataType.simpleString()
+    return stored(full.groupBy("tile").applyInArrow(lambda tile: tile_links(tile, percent), f"a {kind}, b {kind}").distinct(), "links")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """Per document: ``id``, ``n_shingles``, ``component_id`` (the smallest
@@ -143,7 +217,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     pairs = members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     links = _confirmed(pairs, signed, docs, shingle_words, percent)
-    turn = 0
+    turn, before = 0, float("inf")
     while True:
         components = connected_components(links)
         placed = members.select("bucket", "id").join(components.withColumnRenamed("node", "id"), "id", "left")
@@ -156,21 +230,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         rows, open_pairs = still_open.agg(F.sum("n"), F.sum("open_pairs")).first()
         if not rows:
             break
-        turn += 1
         inside = placed.join(still_open.select("bucket"), "bucket")
-        exhaustive = turn > LEAD_TURNS or open_pairs <= OPEN_PAIRS_PER_MEMBER * rows
-        if exhaustive:
-            one = inside.select("bucket", F.col("id").alias("a"), F.col("component").alias("ca"))
-        else:
-            lead = F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("lead")
-            one = inside.groupBy("bucket").agg(lead).select("bucket", F.col("lead.id").alias("a"), F.col("lead.component").alias("ca"))
-        two = inside.select("bucket", F.col("id").alias("b"), F.col("component").alias("cb"))
-        pairs = one.join(two, "bucket").where("ca <> cb" + (" AND a < b" if exhaustive else "")).select("a", "b").distinct()
-        found = _confirmed(pairs, signed, docs, shingle_words, percent)
-        links = components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found)
-        if exhaustive:
-            components = connected_components(links)
+        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        if open_pairs <= OPEN_PAIRS_PER_MEMBER * rows or open_pairs > before / 2:
+            components = connected_components(known.unionByName(_links_between(inside, signed, docs, shingle_words, percent)))
             break
+        turn, before = turn + 1, open_pairs
+        lead = F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("lead")
+        one = inside.groupBy("bucket").agg(lead).select("bucket", F.col("lead.id").alias("a"), F.col("lead.component").alias("ca"))
+        two = inside.select("bucket", F.col("id").alias("b"), F.col("component").alias("cb"))
+        pairs = one.join(two, "bucket").where("ca <> cb").select("a", "b").distinct()
+        links = known.unionByName(_confirmed(pairs, signed, docs, shingle_words, percent))
 
     sets = signed.select("code1", "code2", "n_shingles", F.col("id").alias("node")).join(components, "node", "left")
     sets = sets.select("code1", "code2", "n_shingles", F.coalesce("component", "node").alias("component"))

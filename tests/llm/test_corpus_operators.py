@@ -44,7 +44,9 @@ def _root(parent, x):
     return x
 
 
-def test_near_duplicate_groups(docs, corpus):
+@pytest.mark.parametrize("tile", [near_duplicates.TILE_SHINGLES, 700])
+def test_near_duplicate_groups(docs, corpus, tile, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", tile)
     sets = {}
     for i, text in corpus:
         words = (text or "").lower().split()
@@ -60,6 +62,14 @@ def test_near_duplicate_groups(docs, corpus):
     assert {r["id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(s), _root(parent, i)) for i, s in sets.items()}
 
 
+def test_chain_of_edits_in_one_bucket(spark):
+    """Each text is near its neighbours only, so one drawn member links few."""
+    words = [f"w{i}" for i in range(260)]
+    texts = [(i, " ".join(words[3 * i:3 * i + 60])) for i in range(40)]
+    rows = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in rows} == {0}
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (102, 102)]
     rows = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
