@@ -129,6 +129,38 @@ def test_benchmark_items_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 0), (1, 1)}
 
 
+@pytest.mark.parametrize("block", [decontamination.BLOCK_WORDS, 40])
+def test_many_copies_with_the_same_edits_are_found(spark, block, monkeypatch):
+    """What is left of the item becomes frequent with its copies, while
+    the words that they replace stay rare."""
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block)
+    draw = random.Random(6)
+    vocabulary = [f"v{i}" for i in range(3000)]
+    items = [(f"item {i}", " ".join(draw.choices(vocabulary, k=30))) for i in range(3)]
+    words = items[1][1].split()
+    edited = [w if i % 4 or i > 20 else "x" for i, w in enumerate(words)]
+    every_third = [w if i % 3 else "y" for i, w in enumerate(words)]
+    around = lambda middle: " ".join([*draw.choices(vocabulary, k=40), *middle, *draw.choices(vocabulary, k=40)])
+    copies = [(i, around(edited)) for i in range(60)] + [(60, around(every_third))]
+    rows = copies + [(100 + k, " ".join(words[k:k + 3])) for k in range(28)]
+    found = decontamination.find_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id string, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, "item 1") for i, _ in copies}
+
+
+def test_item_search_matches_full_alignment():
+    """Against aligning every item with the whole text, in texts of few
+    different words, where most pairs are shared."""
+    draw = random.Random(7)
+    vocabulary = [b"w%d" % i for i in range(25)]
+    texts = [draw.choices(vocabulary, k=draw.randrange(3, 25)) for _ in range(60)]
+    items = decontamination.index_items(list(range(60)), texts)
+    for _ in range(20):
+        text = draw.choices(vocabulary + [b"other"] * 20, k=150)
+        numbers = decontamination.numbered(text, items.vocabulary)
+        scores = {i: decontamination.align(decontamination.numbered(t, items.vocabulary), numbers) / (2 * len(t)) for i, t in enumerate(texts)}
+        assert decontamination.items_in(text, items, 0.55) == {i: s for i, s in scores.items() if s >= 0.55}
+
+
 def test_rates_reach_the_targets(spark):
     rows = [(i, 100, [0.9, 0.1] if i % 4 else [0.05, 0.95]) for i in range(400)]
     posteriors = spark.createDataFrame(rows, "id long, n_tokens long, posterior array<double>")
