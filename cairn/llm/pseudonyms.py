@@ -159,10 +159,13 @@ def access_token(value: str, key: bytes) -> str | None:
     return permute_characters(value, key, "token")
 
 
+# How access keys and tokens of known services begin.
+KEY_PREFIX, TOKEN_PREFIX = r"(?:AKIA|ASIA)", r"(?:sk|pk|ghp|gho|xoxb)[-_]"
+
 # Kinds in order: where two match at one place, the first counts.
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "email": (r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+", email),
-    "token": (r"(?<![\w-])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|(?:AKIA|ASIA)[0-9A-Z]{16}|(?:sk|pk|ghp|gho|xoxb)[-_][\w-]{16,200})(?![\w-])", access_token),
+    "token": (r"(?<![\w-])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|" + KEY_PREFIX + r"[0-9A-Z]{16}|" + TOKEN_PREFIX + r"[\w-]{16,200})(?![\w-])", access_token),
     "bank_account": (r"\b[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?\b", bank_account),
     "date": (r"(?<![\w/.-])(?:\d{4}([-/.])\d\d\1\d\d|\d\d([-/.])\d\d\2\d{4})(?![\w/-]|\.\d)", calendar_date),
     "social_number": (r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])", social_number),
@@ -171,7 +174,8 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "phone": (r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)", phone),
 }
 PATTERNS = [(kind, re.compile(pattern), change) for kind, (pattern, change) in KINDS.items()]
-MAY_HOLD_VALUE = re.compile(r"@|\d[ .()/-]?\d|[0-9a-fA-F]{16}|sk-|pk-|_")
+# Every value of every kind has one of these.
+MAY_HOLD_VALUE = re.compile(rf"@|\d[ .()/-]?\d|[0-9a-fA-F]{{16}}|{KEY_PREFIX}|{TOKEN_PREFIX}")
 
 
 def pseudonymise(text: str, key: bytes) -> tuple[str, dict[str, int]]:
