@@ -12,9 +12,9 @@ further, so a line repeated in a third of all documents costs one row per
 task and its thousands of variants a few comparisons each.
 
 Lines are ordered by document id and place in the text; of matching lines
-the later ones go. Lines of fewer than five distinct words are never
-matched: short ones recur by chance and as headings. Null texts have no
-lines.
+the later ones go. Sets of up to three words match only when equal, so
+folding settles them. Lines without words match nothing, and null texts
+have no lines.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ from cairn.llm.membership import likely_members
 from cairn.llm.stores import stored
 from cairn.llm.words import codes_of, mix, text_slices
 
-LEAST_WORDS = 5
+# Distinct words from which a line can match one with other words.
+LEAST_JOINED = 4
 
 # Words are counted by hash in so many places, which fixes the size of the
 # table that tasks hold. Any order gives right results; rare words first
@@ -68,10 +69,10 @@ _SET_FIELDS = [("line", pa.int32()), ("size", pa.int32()), ("code", pa.int64()),
 
 
 def word_sets(codes: np.ndarray, cuts: np.ndarray, rank: np.ndarray) -> dict[str, np.ndarray]:
-    """The word sets of lines given by their word codes and bounds: the
-    ``index`` of each line with enough distinct words, the ``size``, the
-    ``code`` and parity maps of its set, and the ``prefix`` words of all
-    lines in one array, ``length`` of them for each."""
+    """The word sets of lines given by their word codes and bounds, none
+    empty: the ``size``, the ``code`` and parity maps of each set, and the
+    ``prefix`` words of all lines in one array, ``length`` of them for
+    each. Sets too small to be joined have no prefix."""
     # One number holds line, rarity and word, so one sort orders them all.
     # 36 bits tell the words of a line apart.
     line = np.repeat(np.arange(len(cuts) - 1, dtype=np.uint64), np.diff(cuts))
@@ -79,28 +80,37 @@ def word_sets(codes: np.ndarray, cuts: np.ndarray, rank: np.ndarray) -> dict[str
     keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))] if len(keys) else keys
     owner = (keys >> np.uint64(44)).astype(np.int64)
     size = np.bincount(owner, minlength=len(cuts) - 1)
-    index = np.flatnonzero(size >= LEAST_WORDS)
-    inside = size[owner] >= LEAST_WORDS
-    keys, owner, size = keys[inside] & np.uint64((1 << 44) - 1), owner[inside], size[index]
+    keys &= np.uint64((1 << 44) - 1)
     start = np.cumsum(size) - size
     bit = np.uint64(1) << (keys & np.uint64(63))
     half = (keys >> np.uint64(6)) & np.uint64(1) == 1
-    length = size - -(-4 * size // 5) + 1
+    length = np.where(size < LEAST_JOINED, 0, size - -(-4 * size // 5) + 1)
     leading = np.arange(len(keys)) - np.repeat(start, size) < np.repeat(length, size)
 
     def per_line(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
         return combine.reduceat(values, start).view(np.int64) if len(start) else np.zeros(0, np.int64)
 
+    code = per_line(np.add, mix(keys))
+    # So few words need all their bits to tell lines apart.
+    few = np.flatnonzero((size < LEAST_JOINED)[line.astype(np.int64)])
+    few = few[np.lexsort((codes[few], line[few]))]
+    whose, word = line[few].astype(np.int64), codes[few]
+    new = np.ones(len(few), bool)
+    new[1:] = (whose[1:] != whose[:-1]) | (word[1:] != word[:-1])
+    whose, word = whose[new], mix(word[new])
+    if len(whose):
+        begin = np.flatnonzero(np.append(True, whose[1:] != whose[:-1]))
+        code[whose[begin]] = np.add.reduceat(word, begin).view(np.int64)
     return {
-        "index": index, "size": size, "length": length, "code": per_line(np.add, mix(keys)),
+        "size": size, "length": length, "code": code,
         "map1": per_line(np.bitwise_xor, np.where(half, bit, np.uint64(0))), "map2": per_line(np.bitwise_xor, np.where(half, np.uint64(0), bit)),
         "prefix": keys[leading].astype(np.uint32).view(np.int32),
     }
 
 
 def line_sets(text: str | Column, rank: Broadcast) -> Column:
-    """Per line with enough distinct words: its place in the text, the
-    size and codes of its word set and the words of its prefix."""
+    """Per line with words: its place in the text, the size and codes of
+    its word set and the words of its prefix."""
     kind = "array<struct<line int, size int, code long, map1 long, map2 long, prefix array<int>>>"
 
     def sets(texts: pa.Array) -> pa.Array:
@@ -109,17 +119,16 @@ def line_sets(text: str | Column, rank: Broadcast) -> Column:
             lines, places, owners = [], [], []
             for i, text in enumerate(part):
                 for at, words in enumerate(map(bytes.split, text.split(b"\n"))):
-                    if len(words) >= LEAST_WORDS:
+                    if words:
                         lines.append(words)
                         places.append(at)
                         owners.append(i)
             counts = np.zeros(len(part), np.int64)
             for start in range(0, len(lines), MOST_LINES):
                 found = word_sets(*codes_of(lines[start:start + MOST_LINES]), rank.value)
-                at = found.pop("index") + start
-                found["line"] = np.array(places, np.int32)[at]
+                found["line"] = np.array(places[start:start + MOST_LINES], np.int32)
                 parts.append(found)
-                counts += np.bincount(np.array(owners, np.int64)[at], minlength=len(part))
+            counts += np.bincount(np.array(owners, np.int64), minlength=len(part))
             ends.extend((ends[-1] + np.cumsum(counts)).tolist())
         if not parts:
             return pa.array([[] for _ in texts], pa.list_(pa.struct([(n, k) for n, k in _SET_FIELDS])))

@@ -78,12 +78,18 @@ def test_components_of_a_long_path(spark):
 
 def test_repeated_lines(docs, corpus):
     lines = [((i, k), set(x.split())) for i, t in corpus for k, x in enumerate((t or "").split("\n"))]
-    lines = [x for x in lines if len(x[1]) >= repeated_lines.LEAST_WORDS]
+    lines = [x for x in lines if x[1]]
     expected = {at for n, (at, s) in enumerate(lines) if any(5 * len(s & o) >= 4 * len(s | o) for _, o in lines[:n])}
     rows = repeated_lines.repeated_lines(docs).collect()
     assert {(r["doc_id"], r["line"]) for r in rows} == expected and len(rows) == len(expected)
 
 
+def test_short_repeated_lines(spark):
+    texts = ["All rights reserved.\n\n版权所有\na b c d\none two three", "版权所有\n \nreserved. All rights\none two four\nd c b a e", "a b c x\nAll rights\n\n版权"]
+    rows = repeated_lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {tuple(r) for r in rows} == {(1, 0, 0, 2), (1, 2, 0, 0), (1, 4, 0, 3)}
+
+
 @pytest.mark.parametrize("crowd", [repeated_passages.SHARD_STRETCHES, 1])
 def test_repeated_passages(docs, corpus, crowd, monkeypatch):
     monkeypatch.setattr(repeated_passages, "SHARD_STRETCHES", crowd)
