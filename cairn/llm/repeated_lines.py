@@ -9,7 +9,8 @@ few bits of a parity map of their words, before the full sets decide.
 
 Equal sets are folded first, and a line that has found its match looks no
 further, so a line repeated in a third of all documents costs one row per
-task and its thousands of variants a few comparisons each.
+task and its thousands of variants a few comparisons each. The lines that
+share a frequent word are compared in tiles of bounded size.
 
 Lines are ordered by document id and place in the text; of matching lines
 the later ones go. Sets of up to three words match only when equal, so
@@ -42,6 +43,12 @@ COUNTED_PLACES = 1 << 16
 # Matches of one line kept per shared word until the full sets decide.
 CANDIDATES = 4
 
+# Lines that share a word and are compared in one task.
+TILE_LINES = 50_000
+
+# Words on either side of a tile that holds full sets.
+TILE_WORDS = 2_000_000
+
 
 def word_counts(docs: DataFrame, text_col: str) -> np.ndarray:
     """How often the words of each place occur in the corpus."""
@@ -142,8 +149,8 @@ def line_sets(text: str | Column, rank: Broadcast) -> Column:
 
 
 def _candidates(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Earlier lines that may match, for rows sorted by word and line."""
-    word, size, place = rows["word"], rows["size"].astype(np.int64), rows["place"].astype(np.int64)
+    """Earlier lines that may match, for rows sorted by tile and line."""
+    word, size, place = rows["tile"], rows["size"].astype(np.int64), rows["place"].astype(np.int64)
     total = len(word)
     first = np.concatenate(([True], word[1:] != word[:-1])) if total else np.zeros(0, bool)
     start = np.flatnonzero(first)[np.cumsum(first) - 1] if total else np.zeros(0, np.int64)
@@ -173,15 +180,15 @@ def _candidates(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
 
 
 def match_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs :func:`_candidates` over whole groups of one word."""
+    """Runs :func:`_candidates` over whole tiles."""
     held: dict[str, np.ndarray] | None = None
     for batch in batches:
         rows = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(batch.schema.names, batch.columns)}
         if held is not None:
             rows = {name: np.concatenate((held[name], rows[name])) for name in rows}
-        if not len(rows["word"]):
+        if not len(rows["tile"]):
             continue
-        cut = int(np.searchsorted(rows["word"], rows["word"][-1]))
+        cut = int(np.searchsorted(rows["tile"], rows["tile"][-1]))
         held = {name: column[cut:] for name, column in rows.items()}
         if cut:
             yield _candidates({name: column[:cut] for name, column in rows.items()})
@@ -189,6 +196,19 @@ def match_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _candidates(held)
 
 
+def in_tiles(words: DataFrame) -> DataFrame:
+    """The rows with a ``tile``: any two lines that share a word meet in
+    one. A frequent word's lines are dealt into blocks, and each two blocks
+    make a tile."""
+    crowded = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > TILE_LINES)
+    crowded = crowded.select("word", F.ceil(F.col("n") * 2 / TILE_LINES).alias("blocks"))
+    dealt = words.join(crowded, "word", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    own = F.pmod(F.xxhash64("doc", "line"), "blocks")
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: (b != F.col("own")) | (F.col("blocks") == 1))
+    dealt = dealt.withColumn("own", own).withColumn("other", F.explode(others))
+    return dealt.withColumn("tile", F.xxhash64("word", F.least("own", "other"), F.greatest("own", "other"))).drop("word", "blocks", "own", "other")
+
+
 def same_lines(a: str | Column, b: str | Column) -> Column:
     """Whether the word sets of two lines have a Jaccard similarity of 0.8."""
 
@@ -215,6 +235,63 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def line_words(text: str | Column) -> Column:
+    """The codes of a line's distinct words."""
+
+    def codes(texts: pa.Array) -> pa.Array:
+        return pa.array([np.unique(codes_of([t.split()])[0]).view(np.int64) for part in text_slices(texts) for t in part], pa.list_(pa.int64()))
+
+    return F.arrow_udf(codes, "array<long>")(text)
+
+
+def tile_matches(tile: pa.Table) -> pa.Table:
+    """For each line marked ``asks``, the earliest of the tile's other
+    lines that matches it, decided on full sets."""
+    tile = tile.sort_by([("asks", "ascending"), ("doc", "ascending"), ("line", "ascending")]).combine_chunks()
+    asks, doc, line = (tile[c].to_numpy() for c in ("asks", "doc", "line"))
+    others = int(np.count_nonzero(~asks))
+    sets = tile["codes"].combine_chunks()
+    size = sets.value_lengths().to_numpy().astype(np.int64)
+    values, words = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    start = np.cumsum(size) - size
+    mine, later, earlier = np.zeros(len(values), bool), [], []
+    for x in range(others, len(asks)) if others else []:
+        # The others are in order, so the earlier ones come first.
+        before = np.searchsorted(doc[:others], doc[x])
+        before += np.searchsorted(line[before:np.searchsorted(doc[:others], doc[x], "right")], line[x])
+        if not before:
+            continue
+        own = words[start[x]:start[x] + size[x]]
+        mine[own] = True
+        both = np.add.reduceat(mine[words[:start[before]]], start[:before], dtype=np.int64)
+        mine[own] = False
+        hits = np.flatnonzero(5 * both >= 4 * (size[x] + size[:before] - both))
+        if len(hits):
+            later.append(x)
+            earlier.append(hits[0])
+    later, earlier = np.array(later, np.int64), np.array(earlier, np.int64)
+    return pa.table({"doc": doc[later], "line": line[later], "first_doc": doc[earlier], "first_line": line[earlier]})
+
+
+def _matches_of(undecided: DataFrame, words: DataFrame, docs: DataFrame) -> DataFrame:
+    """Matches of the lines ``undecided`` among all that share a word of
+    their prefix. Only matches leave the tiles."""
+    mine = words.join(undecided, ["doc", "line"])
+    cuts = mine.groupBy("word").agg(F.ceil(F.sum("size") / TILE_WORDS).alias("rows"))
+    theirs = words.join(cuts, "word")
+    cuts = stored(theirs.groupBy("word", "rows").agg(F.ceil(F.sum("size") / TILE_WORDS).alias("columns")), "tile-cuts")
+    numbers = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    place = lambda n: F.pmod(F.xxhash64("doc", "line"), n)
+    asking = mine.join(cuts, "word").select("word", "doc", "line", F.lit(True).alias("asks"), place("rows").alias("row"), numbers("columns").alias("column"))
+    asked = words.join(cuts, "word").select("word", "doc", "line", F.lit(False).alias("asks"), numbers("rows").alias("row"), place("columns").alias("column"))
+    tiles = stored(asking.unionByName(asked), "line-tiles")
+    needed = tiles.select("doc", "line").distinct()
+    every = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "words"))
+    sets = likely_members(every, needed, "doc", "line").join(needed, ["doc", "line"]).select("doc", "line", line_words("words").alias("codes"))
+    found = tiles.join(sets.dropDuplicates(["doc", "line"]), ["doc", "line"]).groupBy("word", "row", "column")
+    return found.applyInArrow(tile_matches, "doc long, line int, first_doc long, first_line int")
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per line that matches an earlier one: ``doc_id``, ``line``
     (from 0) and ``first_doc`` and ``first_line``, an earlier match."""
@@ -225,9 +302,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     key = ["code", "map1", "map2", "size"]
     lines = stored(docs.select("doc", F.explode(line_sets("text", rank)).alias("l")).select("doc", "l.*"), "line-sets")
     at = F.struct("doc", "line")
-    sets = lines.groupBy(*key).agg(F.min(at).alias("at"), F.first("prefix").alias("prefix"))
+    sets = stored(lines.groupBy(*key).agg(F.min(at).alias("at"), F.first("prefix").alias("prefix")), "distinct-line-sets")
     words = sets.select("at.doc", "at.line", "map1", "map2", "size", F.posexplode("prefix").alias("place", "word"))
-    pairs = words.repartition("word").sortWithinPartitions("word", "doc", "line").mapInArrow(
+    pairs = in_tiles(words).repartition("tile").sortWithinPartitions("tile", "doc", "line").mapInArrow(
         match_sorted, "doc long, line int, first_doc long, first_line int, more boolean"
     )
     pairs = stored(pairs.groupBy("doc", "line", "first_doc", "first_line").agg(F.max("more").alias("more")), "line-pairs")
@@ -244,12 +321,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     undecided = pairs.groupBy("doc", "line").agg(F.max("more").alias("more")).where("more").join(matched, ["doc", "line"], "left_anti").select("doc", "line")
     undecided = stored(undecided, "undecided-lines")
     if undecided.take(1):
-        mine = words.join(undecided, ["doc", "line"])
-        theirs = words.select("word", F.col("doc").alias("first_doc"), F.col("line").alias("first_line"), F.col("size").alias("first_size"))
-        others = mine.join(theirs, "word").where(
-            "(first_doc < doc OR (first_doc = doc AND first_line < line)) AND 5 * least(size, first_size) >= 4 * greatest(size, first_size)"
-        ).select("doc", "line", "first_doc", "first_line").distinct()
-        matched = matched.unionByName(_verified(others, docs))
+        matched = matched.unionByName(_matches_of(undecided, words, docs))
 
     match = F.min(F.struct(F.col("first_doc").alias("doc"), F.col("first_line").alias("line"))).alias("match")
     earliest = matched.groupBy(at.alias("at")).agg(match)

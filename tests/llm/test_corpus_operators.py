@@ -76,7 +76,11 @@ def test_components_of_a_long_path(spark):
     assert {r["node"]: r["component"] for r in rows} == {**{i: 0 for i in range(1, 41)}, 101: 100}
 
 
-def test_repeated_lines(docs, corpus):
+@pytest.mark.parametrize("lines_a_tile, words_a_tile, candidates", [(repeated_lines.TILE_LINES, repeated_lines.TILE_WORDS, repeated_lines.CANDIDATES), (4, 30, 1)])
+def test_repeated_lines(docs, corpus, lines_a_tile, words_a_tile, candidates, monkeypatch):
+    monkeypatch.setattr(repeated_lines, "TILE_LINES", lines_a_tile)
+    monkeypatch.setattr(repeated_lines, "TILE_WORDS", words_a_tile)
+    monkeypatch.setattr(repeated_lines, "CANDIDATES", candidates)
     lines = [((i, k), set(x.split())) for i, t in corpus for k, x in enumerate((t or "").split("\n"))]
     lines = [x for x in lines if x[1]]
     expected = {at for n, (at, s) in enumerate(lines) if any(5 * len(s & o) >= 4 * len(s | o) for _, o in lines[:n])}
@@ -84,6 +88,17 @@ def test_repeated_lines(docs, corpus):
     assert {(r["doc_id"], r["line"]) for r in rows} == expected and len(rows) == len(expected)
 
 
+def test_lines_whose_first_candidates_fail(spark, monkeypatch):
+    """Lines a little too different come before the one that matches."""
+    monkeypatch.setattr(repeated_lines, "TILE_WORDS", 100)
+    words = [f"w{i}" for i in range(20)]
+    texts = [" ".join(words[:17] + [f"x{i}{k}" for k in range(3)]) for i in range(9)]
+    frame = spark.createDataFrame(list(enumerate([*texts, " ".join(words), " ".join(words[:19])])), "doc long, text string")
+    lines = frame.selectExpr("doc", "0 AS line", "20 AS size", "7 AS word")
+    found = repeated_lines._matches_of(lines.where("doc >= 8").select("doc", "line"), lines, frame).collect()
+    assert {r["doc"]: r["first_doc"] for r in found} == {10: 9}
+
+
 def test_short_repeated_lines(spark):
     texts = ["All rights reserved.\n\n版权所有\na b c d\none two three", "版权所有\n \nreserved. All rights\none two four\nd c b a e", "a b c x\nAll rights\n\n版权"]
     rows = repeated_lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
