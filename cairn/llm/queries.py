@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import decontamination, mixing, near_duplicates, page_text, pseudonyms, quality, repeated_lines, repeated_passages, token_count
+from cairn.llm import decontamination, mixing, near_duplicates, page_text, pseudonyms, quality, quality_neighbours, repeated_lines, repeated_passages, source_divergence, token_count
 from cairn.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -87,3 +87,22 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     reach their target shares."""
     labels = labelled_domains(read_table(spark, base_dir, "labels"))
     return mixing.mix_to_targets(read_table(spark, base_dir, "documents"), labels, TARGET_SHARES).withColumnRenamed("id", "doc_id")
+
+
+# Documents with this share of votes or more count as good.
+GOOD_FROM = 0.3
+
+
+def neighbour_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quality of every document by its labelled neighbours. A fifth of
+    the documents, by a checksum of their ids, teaches nothing and so shows
+    how well the scores hold on new text."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, base_dir, "labels").where(~held_out).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    scored = quality_neighbours.score_documents(read_table(spark, base_dir, "documents"), labels).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def source_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distances between the sources of a language and their typical terms."""
+    return source_divergence.source_divergence(read_table(spark, base_dir, "documents"))
