@@ -37,7 +37,9 @@ SHORTEST_WORD, LEAST_USES = 5, 3
 # Words that a task counts before it hands them on.
 COUNTED_WORDS = 400_000
 # Letters of one tile of a word list, and of the lists searched together.
-TILE_LETTERS, SEARCH_LETTERS = 1 << 20, 1 << 21
+TILE_LETTERS, SEARCH_LETTERS = 1 << 19, 1 << 19
+# Words that descend the lists at once.
+SEARCHED_WORDS = 1 << 13
 
 # In Latin-1: letters of A-Z folded, U+00C0 to U+00FF kept, the rest apart.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 0xC0 else 32 for b in range(256))
@@ -86,10 +88,17 @@ def one_edit_pairs(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np
     shared[1:] = np.argmin(np.pad(letters[1:, 1:] == letters[:-1, 1:], ((0, 0), (0, 1))), axis=1)
     shared[first] = -1
 
-    starts = np.flatnonzero(first)
-    list_of = np.cumsum(first) - 1
-    word = np.arange(n)
-    low, high = starts[list_of], np.append(starts[1:], n)[list_of]
+    heads = [np.append(np.flatnonzero(shared < depth), n) for depth in range(width + 2)]
+    found = [_descend(np.arange(i, min(i + SEARCHED_WORDS, n)), letters, length, heads) for i in range(0, n, SEARCHED_WORDS)]
+    return tuple(np.concatenate(side) for side in zip(*found))
+
+
+def _descend(word: np.ndarray, letters: np.ndarray, length: np.ndarray, heads: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The neighbours of the words at ``word``. ``heads`` are the places, by
+    depth, where a prefix of so many letters begins; at depth 0, a list."""
+    n, width = len(word), letters.shape[1] - 3
+    at = np.searchsorted(heads[0], word, side="right")
+    low, high = heads[0][at - 1], heads[0][at]
     # Cells of the row before, at and after the diagonal; 2 means "or more".
     before, here, after = np.full(n, 2, np.int8), np.zeros(n, np.int8), np.ones(n, np.int8)
     found = []
@@ -102,13 +111,13 @@ def one_edit_pairs(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np
         hit = ends & (distance == 1)
         found.append((word[hit], low[hit]))
 
-        heads = np.append(np.flatnonzero(shared <= depth), n)
-        a, b = np.searchsorted(heads, low), np.searchsorted(heads, high)
+        below = heads[depth + 1]
+        a, b = np.searchsorted(below, low), np.searchsorted(below, high)
         size = b - a
         parent = np.repeat(np.arange(len(word)), size)
         child = a[parent] + np.arange(len(parent)) - np.repeat(np.cumsum(size) - size, size)
         word, before, here, after = word[parent], before[parent], here[parent], after[parent]
-        low, high = heads[child], heads[child + 1]
+        low, high = below[child], below[child + 1]
         letter = letters[low, depth + 1]
         left = length[word] - depth
         new_before = np.minimum(before + (letters[word, depth] != letter), here + 1)
