@@ -43,7 +43,7 @@ def test_merge_resumes_after_a_stop_before_the_manifest(spark, sf0001, tmp_path,
 
 def test_equal_points_take_the_smallest_other_id(spark):
     points = spark.createDataFrame([(i, [0.25, 0.5]) for i in range(1000)], "id long, vec array<double>")
-    rows = {r["id"]: r["nbr_id"] for r in knn(points, 1, 2).collect()}
+    rows = {r["id"]: r["nbr_id"] for r in knn(points, 1).collect()}
     assert rows == {i: 1 if i == 0 else 0 for i in range(1000)}
 
 
