@@ -2,14 +2,12 @@
 
 MLlib covers logistic regression, forests, boosted trees and the
 multilayer perceptron; parameter names of the model grids are mapped onto
-MLlib's. The perceptron has no MLlib counterpart and is trained here as
-repeated Spark aggregates: every epoch is one pass that sums ``y * x``
-over misclassified rows, for many parameter sets at once.
+MLlib's. The perceptron has no MLlib counterpart and is trained in
+``cairn.operators.shared_fits``.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -97,7 +95,6 @@ class PerceptronModel:
     weights: list[float]
     bias: float
     features: list[str]
-    errors: int
 
     def margin(self) -> Column:
         expr = F.lit(self.bias)
@@ -109,66 +106,6 @@ class PerceptronModel:
         return df.withColumn(output, (self.margin() > F.lit(0.0)).cast("int"))
 
 
-def fit_perceptrons(df: DataFrame, features: Sequence[str], label: str, param_sets: Sequence[dict],
-                    labels: Sequence[str] | None = None) -> list[PerceptronModel]:
-    """Trains one perceptron per parameter set, all in the same passes.
-
-    Each epoch is one aggregate computing, for every model, the sum of
-    ``y x`` and ``y`` over rows it misclassifies (``y`` in {-1, +1}) and its
-    error count; the driver then updates the small weight vectors with
-    step ``eta0`` and an optional ``l2`` or ``l1`` penalty of strength
-    ``alpha``. Training of a model stops after ``max_iter`` epochs or when
-    it makes no training error; the weights with the fewest training
-    errors seen are kept. With ``labels``, model i learns its own 0/1
-    column ``labels[i]``, so one-vs-rest models share every pass.
-    """
-    feats = list(features)
-    ys = list(labels) if labels is not None else [label] * len(param_sets)
-    data = df.select(*[F.col(c).cast("double").alias(c) for c in feats],
-                     *[(F.col(c).cast("double") * 2 - 1).alias(f"__y{i}") for i, c in enumerate(ys)]).persist()
-    k = len(param_sets)
-    w = [[0.0] * len(feats) for _ in range(k)]
-    b = [0.0] * k
-    best = [(math.inf, list(w[i]), b[i]) for i in range(k)]
-    active = [True] * k
-    max_epochs = max(_int(p.get("max_iter"), 100) for p in param_sets) if param_sets else 0
-    for epoch in range(max_epochs + 1):
-        live = [i for i in range(k) if active[i]]
-        if not live:
-            break
-        aggs = []
-        for i in live:
-            y = F.col(f"__y{i}")
-            m = F.lit(b[i])
-            for wj, c in zip(w[i], feats):
-                m = m + F.lit(wj) * F.col(c)
-            wrong = (y * m) <= F.lit(0.0)
-            aggs.append(F.count_if(wrong).alias(f"e{i}"))
-            aggs.append(F.sum(F.when(wrong, y).otherwise(0.0)).alias(f"b{i}"))
-            aggs += [F.sum(F.when(wrong, y * F.col(c)).otherwise(0.0)).alias(f"g{i}_{j}") for j, c in enumerate(feats)]
-        row = data.agg(*aggs).first()
-        for i in live:
-            errors = row[f"e{i}"]
-            if errors < best[i][0]:
-                best[i] = (errors, list(w[i]), b[i])
-            p = param_sets[i]
-            if errors == 0 or epoch >= _int(p.get("max_iter"), 100):
-                active[i] = False
-                continue
-            eta, alpha = _float(p.get("eta0"), 1.0), _float(p.get("alpha"), 0.0001)
-            penalty = str(p.get("penalty", "none")).lower()
-            for j in range(len(feats)):
-                reg = 0.0
-                if penalty == "l2":
-                    reg = alpha * w[i][j]
-                elif penalty == "l1":
-                    reg = alpha * (1.0 if w[i][j] > 0 else -1.0 if w[i][j] < 0 else 0.0)
-                w[i][j] += eta * (row[f"g{i}_{j}"] - reg)
-            b[i] += eta * row[f"b{i}"]
-    data.unpersist()
-    return [PerceptronModel(best[i][1], best[i][2], feats, int(best[i][0])) for i in range(k)]
-
-
 def one_vs_rest_scores(train: DataFrame, df: DataFrame, features: str, label: str, n_classes: int,
                        max_iter: int = 100, output: str = "scores") -> DataFrame:
     """One binary logistic model per class, trained on ``train``; adds an

@@ -20,6 +20,7 @@ from cairn.operators.imputation import fill_with, medians
 from cairn.operators.sampling import class_weights as balanced_class_weights
 from cairn.operators.sampling import stratified_folds, stratified_split, with_balanced_weights
 from cairn.operators.scaling import fit_standard_scaler
+from cairn.operators.shared_fits import fit_perceptrons, pack_folds
 from cairn.plans.common import claims, labels
 from cairn.session import checkpoint_root
 
@@ -113,11 +114,9 @@ def _scored(model, table: DataFrame) -> DataFrame:
 def fit_agreement_model(table: DataFrame, model_name: str, params: dict):
     """Fits one agreement model on the training rows of ``table``. Class
     balance uses row weights where MLlib accepts them, replication for the
-    multilayer perceptron; the perceptron returns a ``PerceptronModel``."""
+    multilayer perceptron."""
     train = table.where(F.col("split") == "train")
     n = train.count()
-    if model_name == "perceptron":
-        return mdl.fit_perceptrons(train, AGREEMENT_FEATURES, "label", [params])[0]
     if model_name == "mlp":
         est = mdl.mllib_estimator("mlp", params, n, len(AGREEMENT_FEATURES))
         return est.fit(balance_by_replication(train, "label"))
@@ -163,10 +162,14 @@ def mlp_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def perceptron(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Perceptron trained by repeated passes for agreement reached."""
+    """Perceptron trained by repeated passes for agreement reached. Both
+    classes count the same, however rare agreements are."""
     table = agreement_table(spark, base_dir)
-    model = fit_agreement_model(table, "perceptron", DEFAULT_PARAMS["perceptron"])
-    return model.transform(table).select("claim_id", "split", F.col("prediction").cast("int"))
+    data = pack_folds(table.withColumn("fold", F.lit(0)))
+    *weights, constant = fit_perceptrons(data, [DEFAULT_PARAMS["perceptron"]]).weights[0][0][0].tolist()
+    data.release()
+    model = mdl.PerceptronModel(weights, constant, AGREEMENT_FEATURES)
+    return model.transform(table).select("claim_id", "split", "prediction")
 
 
 def injury_table(spark: SparkSession, base_dir: str) -> DataFrame:
