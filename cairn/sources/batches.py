@@ -26,7 +26,7 @@ from cairn.functions.dates import is_bad_date_text, parse_ymd
 from cairn.plans.common import CURRENT_CLAIMS_CTE, DATE_COLUMNS, LOAD_COLUMNS, sql_ymd
 from cairn.session import job_folder, path_exists
 from cairn.sources.claims import _version_order
-from cairn.sources.tables import CLAIM_RECORD_SCHEMA
+from cairn.sources.tables import CLAIM_RECORD_SCHEMA, read_claim_csv
 
 CONTENT_COLUMNS = [f.name for f in CLAIM_RECORD_SCHEMA.fields if f.name not in LOAD_COLUMNS]
 TEXT_COLUMNS = [f.name for f in CLAIM_RECORD_SCHEMA.fields if isinstance(f.dataType, T.StringType) and f.name not in DATE_COLUMNS]
@@ -42,15 +42,20 @@ def validate_batches(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``bad_date`` when a date column holds text that is neither null, blank
     nor a valid date, else with ``empty_row`` when every content column is
     null. Accepted rows get dates as dates and trimmed text, empty text as
-    null; quarantined rows keep their raw values and a ``rule`` column."""
+    null; quarantined rows keep their raw values and a ``rule`` column.
+
+    Rows read from files may have a column ``malformed``. Its text, if any,
+    is quarantined with the rule ``malformed_line`` before all others."""
     bad = F.lit(False)
     for c in DATE_COLUMNS:
         bad = bad | is_bad_date_text(c)
     empty = F.lit(True)
     for c in CONTENT_COLUMNS:
         empty = empty & F.col(c).isNull()
-    ruled = raw.withColumn("rule", F.when(bad, F.lit("bad_date")).when(empty, F.lit("empty_row")))
-    accepted = ruled.where(F.col("rule").isNull()).drop("rule")
+    malformed = F.col("malformed").isNotNull() if "malformed" in raw.columns else F.lit(False)
+    rule = F.when(malformed, F.lit("malformed_line")).when(bad, F.lit("bad_date")).when(empty, F.lit("empty_row"))
+    ruled = raw.withColumn("rule", rule)
+    accepted = ruled.where(F.col("rule").isNull()).drop("rule", "malformed")
     exprs = {c: parse_ymd(c) for c in DATE_COLUMNS}
     exprs.update({c: F.when(F.trim(c) != F.lit(""), F.trim(c)) for c in TEXT_COLUMNS})
     return accepted.withColumns(exprs), ruled.where(F.col("rule").isNotNull())
@@ -91,7 +96,15 @@ def committed_rows(spark: SparkSession, target: str, part: str = "curated") -> D
     paths = [os.path.join(target, part, f"load={x}") for x in loads]
     if not paths:
         return spark.createDataFrame([], CLAIM_RECORD_SCHEMA)
-    return spark.read.option("basePath", os.path.join(target, part)).parquet(*paths).drop("load")
+    return spark.read.option("basePath", os.path.join(target, part)).option("mergeSchema", True).parquet(*paths).drop("load")
+
+
+def ingest_claim_files(spark: SparkSession, files: str, target: str) -> DataFrame:
+    """Loads the CSV batch files at ``files`` (a folder or pattern) that
+    ``target`` does not have yet and returns its curated table. Rejected
+    lines are in ``committed_rows(spark, target, "quarantine")``."""
+    load_batches(spark, read_claim_csv(spark, files), target)
+    return committed_rows(spark, target).select(*[f.name for f in CLAIM_RECORD_SCHEMA.fields])
 
 
 def ingest_claim_batches(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:

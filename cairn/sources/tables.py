@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The claim feed as the assembly batches deliver it, in file column order.
@@ -58,18 +59,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
-def read_claim_csv(spark: SparkSession, path: str, schema: T.StructType = CLAIM_RECORD_SCHEMA) -> DataFrame:
-    """Read claim batch CSV files with a declared schema (no inference).
+# What the files themselves hold; the rest is known from the load.
+CSV_COLUMNS = [f for f in CLAIM_RECORD_SCHEMA.fields if f.name not in ("loaded_at", "source_file")]
 
-    Malformed fields become null instead of failing the whole load; the
-    batch file name is taken from the file path when the file itself
-    does not carry it.
+
+def read_claim_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Claim batch files in CSV with a header, read by the declared schema.
+
+    ``source_file`` and ``loaded_at`` come from the file's name and time. A
+    line that does not fit the schema keeps its text in ``malformed`` (null
+    for all others) instead of failing the load.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .csv(path)
+    schema = T.StructType([*CSV_COLUMNS, T.StructField("malformed", T.StringType())])
+    lines = (
+        spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", False)
+        .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "malformed").csv(path)
+    )
+    return lines.select(
+        *[f.name for f in CSV_COLUMNS], F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"),
+        F.col("_metadata.file_name").alias("source_file"), "malformed",
     )

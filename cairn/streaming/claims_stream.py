@@ -14,6 +14,7 @@ one entry per key.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +60,8 @@ def latest_updates(spark: SparkSession, updates: str, keys: list[str], columns:
 
 def stream_claim_ingest(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Current version of every claim from the claim feed read as a stream,
-    with the number of records seen for it (repeats included). Passing the
-    same ``state_dir`` again resumes from its checkpoint."""
+    with the number of records seen for it (repeats included), written as a
+    table. Passing the same ``state_dir`` again resumes from its checkpoint."""
     folder = state_dir or job_folder(spark, "claim-ingest")
     src = table_stream(spark, base_dir, "claim_records", CLAIM_RECORD_SCHEMA)
     cols = [f.name for f in CLAIM_RECORD_SCHEMA.fields]
@@ -69,8 +70,12 @@ def stream_claim_ingest(spark: SparkSession, base_dir: str, state_dir: str | Non
     ).select("claim_id", F.col("v.loaded_at"), F.col("v.source_file"), F.col("v.agreement_reached"), "records")
     updates = run_to_updates(agg, folder, "claim_ingest")
     out_cols = ["claim_id", "loaded_at", "source_file", "agreement_reached", "records"]
-    return latest_updates(spark, updates, ["claim_id"], out_cols,
-                          "claim_id long, loaded_at timestamp_ntz, source_file string, agreement_reached int, records long")
+    current = latest_updates(spark, updates, ["claim_id"], out_cols,
+                             "claim_id long, loaded_at timestamp_ntz, source_file string, agreement_reached int, records long")
+    # Each run writes a table of its own, so readers of the last one finish.
+    table = os.path.join(folder, f"current-claims-{uuid.uuid4().hex[:12]}")
+    current.write.parquet(table)
+    return spark.read.parquet(table)
 
 
 STREAM_CLAIM_INGEST_SQL = f"""WITH {CURRENT_CLAIMS_CTE}, n AS (SELECT claim_id, count(*) AS records FROM claim_records GROUP BY claim_id)
