@@ -93,9 +93,9 @@ def cramers_v_matrix(df: DataFrame, columns: Sequence[str], yates: bool = True)
     return upper.unionByName(lower).unionByName(diag)
 
 
-def mid_ranks(long: DataFrame, group: Sequence[str], value: str, buckets: int = 64) -> DataFrame:
+def mid_ranks(counted: DataFrame, group: Sequence[str], value: str, n: str, buckets: int = 64) -> DataFrame:
     """Mid-rank of every distinct ``value`` within each group: rows below
-    plus ``(ties + 1) / 2``.
+    plus ``(ties + 1) / 2``. Every row of ``counted`` stands for ``n`` rows.
 
     Distinct values are range-bucketed by approximate quantiles, ranked
     within ``(group, bucket)`` and offset by the row counts of lower
@@ -103,7 +103,7 @@ def mid_ranks(long: DataFrame, group: Sequence[str], value: str, buckets: int =
     ``group..., value, mid_rank``.
     """
     g = list(group)
-    counts = long.groupBy(*g, value).agg(F.count(F.lit(1)).alias("__c"))
+    counts = counted.groupBy(*g, value).agg(F.sum(n).alias("__c"))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*g).agg(F.percentile_approx(value, probs, 1000).alias("__b"))
     v = F.col(value)
@@ -122,16 +122,21 @@ def mid_ranks(long: DataFrame, group: Sequence[str], value: str, buckets: int =
 def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Spearman's rho for every ordered pair of distinct columns over the
     rows where both are non-null: the Pearson correlation of mid-ranks,
-    null when either side is constant. Returns ``col_a, col_b, rho, n``."""
+    null when either side is constant. Returns ``col_a, col_b, rho, n``.
+
+    Rows are first counted by their pair of values. Ranks are joined to
+    these counts, never to rows.
+    """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    long = _stack_pairs(df, pairs, "double")
-    ra = mid_ranks(long.select("pair_id", F.col("a")), ["pair_id"], "a").withColumnRenamed("mid_rank", "ra")
-    rb = mid_ranks(long.select("pair_id", F.col("b")), ["pair_id"], "b").withColumnRenamed("mid_rank", "rb")
-    joined = long.join(ra, ["pair_id", "a"]).join(rb, ["pair_id", "b"])
-    stats = joined.groupBy("pair_id", "col_a", "col_b").agg(
-        F.try_divide(F.covar_samp("ra", "rb"), F.stddev_samp("ra") * F.stddev_samp("rb")).alias("rho"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    upper = stats.select("col_a", "col_b", "rho", "n")
+    key = ["pair_id", "col_a", "col_b"]
+    cells = _stack_pairs(df, pairs, "double").groupBy(*key, "a", "b").agg(F.count(F.lit(1)).alias("c"))
+    ra = mid_ranks(cells, ["pair_id"], "a", "c").withColumnRenamed("mid_rank", "ra")
+    rb = mid_ranks(cells, ["pair_id"], "b", "c").withColumnRenamed("mid_rank", "rb")
+    sizes = cells.groupBy("pair_id").agg(F.sum("c").alias("n"))
+    ranked = cells.join(ra, ["pair_id", "a"]).join(rb, ["pair_id", "b"]).join(sizes, "pair_id")
+    # Ranks average (n + 1) / 2 whatever the ties.
+    x, y = (F.col(r) - (F.col("n") + 1) / 2 for r in ("ra", "rb"))
+    stats = ranked.groupBy(*key, "n").agg(F.sum(F.col("c") * x * y).alias("xy"), F.sum(F.col("c") * x * x).alias("xx"), F.sum(F.col("c") * y * y).alias("yy"))
+    upper = stats.select("col_a", "col_b", F.try_divide("xy", F.sqrt("xx") * F.sqrt("yy")).alias("rho"), "n")
     lower = upper.select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "rho", "n")
     return upper.unionByName(lower)
