@@ -10,6 +10,8 @@ tokenizer, each piece once per task as long as it is remembered.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -39,15 +41,42 @@ def single_token_strings(tokenizer: Tokenizer, word_end: str = "</w>") -> dict[b
     return {s.encode(): 1 for s, e in zip(strings, encoded) if len(e) == 1}
 
 
-class PieceCounts(dict):
-    """Token counts by piece; unknown pieces are encoded when asked for."""
+def folds_case(definition: str) -> bool:
+    """Whether the tokenizer reads capitals as small letters."""
+    normalizer = json.loads(definition).get("normalizer") or {}
+    return any(step.get("type") == "Lowercase" for step in normalizer.get("normalizers", [normalizer]))
+
+
+# A full stop or comma between a letter and white space.
+_END_MARK = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
+
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        self.single = single_token_strings(tokenizer)
+def parts_marks(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer never joins a letter with the mark after it."""
+    return tokenizer.pre_tokenizer is not None and all(len(tokenizer.pre_tokenizer.pre_tokenize_str(f"ab{mark}")) == 2 for mark in ".,")
+
+
+class PieceCounts(dict):
+    """Token counts by piece; unknown pieces are encoded when asked for.
+
+    Pieces that differ in the case of A-Z are one, if the tokenizer folds
+    case, and marks at the end of a word are pieces of their own, if it parts
+    them. Added tokens are matched before that, so texts that hold one in
+    any case are left as they are.
+    """
+
+    def __init__(self, definition: str):
+        self.tokenizer = load_tokenizer(definition)
+        self.single = single_token_strings(self.tokenizer)
+        self.folds_case, self.parts_marks = folds_case(definition), parts_marks(self.tokenizer)
+        self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         super().__init__(self.single)
 
     def count(self, text: bytes) -> int:
+        if self.folds_case:
+            folded = text.lower()
+            if not any(token in folded for token in self.added):
+                text = _END_MARK.sub(rb" \1", folded) if self.parts_marks else folded
         pieces = text.split()
         unknown = list({p for p in pieces if p not in self})
         if unknown:
@@ -64,7 +93,7 @@ def n_tokens(text: str | Column, definition: Broadcast) -> Column:
     """Tokens of ``text`` (null: 0) under the broadcast definition."""
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counts = PieceCounts(load_tokenizer(definition.value))
+        counts = PieceCounts(definition.value)
         for texts in batches:
             yield pa.array([counts.count(t.as_py() or b"") for t in texts.cast(pa.binary())], pa.int64())
 
