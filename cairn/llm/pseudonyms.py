@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+# Characters that are permuted as one number, which a hash must cover.
+PART_CHARS = 128
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 # Characters that a pseudonym may exchange for others of the same class.
@@ -53,7 +55,16 @@ def permute(number: int, size: int, key: bytes, label: str) -> int:
 
 
 def permute_characters(text: str, key: bytes, label: str, alphabets: list[str] = ALPHABETS) -> str:
-    """Exchanges characters within their classes; others keep their place."""
+    """Exchanges characters within their classes; others keep their place.
+    Longer texts are permuted part by part, each under a label that holds
+    the parts before it, which keeps the mapping one to one."""
+    if len(text) > PART_CHARS:
+        parts, before = [], hashlib.blake2b(key=key, digest_size=16)
+        for start in range(0, len(text), PART_CHARS):
+            part = text[start:start + PART_CHARS]
+            parts.append(permute_characters(part, key, f"{label}/{len(text)}/{before.hexdigest()}", alphabets))
+            before.update(part.encode())
+        return "".join(parts)
     classes = [next((a for a in alphabets if ch in a), "") for ch in text]
     number, size = 0, 1
     for ch, letters in zip(text, classes):
@@ -165,7 +176,7 @@ KEY_PREFIX, TOKEN_PREFIX = r"(?:AKIA|ASIA)", r"(?:sk|pk|ghp|gho|xoxb)[-_]"
 # Kinds in order: where two match at one place, the first counts.
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "email": (r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+", email),
-    "token": (r"(?<![\w-])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|" + KEY_PREFIX + r"[0-9A-Z]{16}|" + TOKEN_PREFIX + r"[\w-]{16,200})(?![\w-])", access_token),
+    "token": (r"(?<![\w-])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|" + KEY_PREFIX + r"[0-9A-Z]{16}|" + TOKEN_PREFIX + r"[\w-]{16,})(?![\w-])", access_token),
     "bank_account": (r"\b[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?\b", bank_account),
     "date": (r"(?<![\w/.-])(?:\d{4}([-/.])\d\d\1\d\d|\d\d([-/.])\d\d\2\d{4})(?![\w/-]|\.\d)", calendar_date),
     "social_number": (r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])", social_number),
