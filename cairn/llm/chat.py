@@ -2,11 +2,11 @@
 
 A conversation is cut into windows of whole turns. Prefix sums of the
 turns' tokens place the cuts: a window takes the turns that begin within
-its share of the prefix sum, so only its last turn can run past that
-share. Each later window opens with the conversation's system turn and
-repeats the last turns before it, up to a limit. Repeated turns, and all
-turns but the assistant's, are outside the loss mask, so every assistant
-text is learned from exactly once.
+its share of the prefix sum, and turns longer than a share stand alone.
+Each later window opens with the conversation's system turn and repeats
+the last turns before it, up to a limit. Repeated turns, and all turns but
+the assistant's, are outside the loss mask, so every assistant text is
+learned from exactly once.
 
 Turns are marked by control strings. The same strings inside a text or a
 role are escaped, and :func:`read_back` restores every turn exactly.
@@ -45,12 +45,10 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 256, con
     ``loss_spans``, the offset and length in code points of each assistant
     text to learn from.
 
-    New turns begin within half of ``budget``; the rest is room for the
-    system turn, up to ``history`` tokens of repeated turns and the last
-    turn's length. ``n_tokens`` shows windows that a very long turn takes
-    beyond the budget: turns are never cut.
+    Up to ``history`` tokens of earlier turns are repeated where they fit.
+    A window exceeds ``budget`` only where the system turn and one other
+    turn do so by themselves: turns are never cut.
     """
-    span = max(1, budget // 2)
     rows = turns.select(
         F.col(conv_col).alias("conv_id"), F.col(turn_col).alias("turn"),
         F.coalesce(F.col(role_col), F.lit("")).alias("role"), F.coalesce(F.col(text_col), F.lit("")).alias("raw"),
@@ -58,31 +56,38 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 256, con
     head = F.concat(F.lit(START), F.replace(escape(F.col("role")), F.lit("\n"), F.lit(NEWLINE)), F.lit("\n"))
     rows = rows.withColumns({"head": head, "body": escape(F.col("raw")), "tokens": token_estimate(F.col("raw")) + 4})
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "raw")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.select(
-        "conv_id", "role", "head", "body", "tokens",
-        F.row_number().over(order).alias("place"),
-        (F.sum("tokens").over(so_far) - F.col("tokens")).alias("before"),
-    )
-    by_place = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    system = F.when((F.col("place") == 1) & (F.col("role") == "system"), F.struct(F.concat("head", "body", F.lit(END)).alias("text"), "tokens"))
-    rows = rows.withColumns({"window": F.floor(F.col("before") / span).cast("long"), "system": F.first(system, ignorenulls=True).over(by_place)})
+    rows = rows.select("conv_id", "role", "head", "body", "tokens", F.row_number().over(order).alias("place"))
+    by_place = Window.partitionBy("conv_id").orderBy("place")
+    so_far = by_place.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_system = (F.col("place") == 1) & (F.col("role") == "system")
+    system = F.first(F.when(is_system, F.struct(F.concat("head", "body", F.lit(END)).alias("text"), "tokens")), ignorenulls=True).over(so_far)
+
+    # Turns of up to half the room that system turn and history leave can
+    # begin anywhere in a share of that size without exceeding the room.
+    rows = rows.withColumns({"system": system, "own": F.when(is_system, 0).otherwise(F.col("tokens"))})
+    rows = rows.withColumn("share", F.greatest(F.floor((budget - history - F.coalesce("system.tokens", F.lit(0))) / 2), F.lit(1)))
+    long_turn = (F.col("own") > F.col("share")).cast("long")
+    rows = rows.withColumns({"before": F.sum("own").over(so_far) - F.col("own"), "long_turns": 2 * F.sum(long_turn).over(so_far) - long_turn})
+    stretch = F.struct("long_turns", F.when(long_turn == 0, F.floor(F.col("before") / F.col("share"))).otherwise(0).alias("n"))
+    rows = rows.withColumn("stretch", F.when(~is_system, stretch))
+    rows = rows.withColumn("cut", (F.lag("stretch").over(by_place) != F.col("stretch")).cast("long"))
+    rows = rows.withColumn("window", F.coalesce(F.sum("cut").over(so_far), F.lit(0)))
 
     # Tokens from a turn to the end of its window say whether the next
     # window repeats it; the system turn is repeated on its own.
     to_end = Window.partitionBy("conv_id", "window").orderBy(F.col("place").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_system = (F.col("place") == 1) & F.col("system").isNotNull()
-    rows = rows.withColumn("repeats", (F.sum("tokens").over(to_end) <= history) & ~is_system)
-    next_window = F.lead("window").over(Window.partitionBy("conv_id").orderBy("window", "place"))
-    rows = rows.withColumn("next_window", next_window)
-    follower = F.max(F.when(F.col("next_window") != F.col("window"), F.col("next_window"))).over(Window.partitionBy("conv_id", "window"))
-    followers = rows.withColumn("follower", follower)
+    rows = rows.withColumn("to_end", F.sum("tokens").over(to_end))
     copies = F.array_compact(F.array(
         F.struct(F.col("window").alias("window"), F.lit(False).alias("again")),
-        F.when(F.col("repeats") & F.col("follower").isNotNull(), F.struct(F.col("follower").alias("window"), F.lit(True).alias("again"))),
+        F.when((F.col("to_end") <= history) & ~is_system, F.struct((F.col("window") + 1).alias("window"), F.lit(True).alias("again"))),
     ))
-    placed = followers.select("conv_id", "role", "head", "body", "tokens", "place", "system", F.explode(copies).alias("c"))
+    placed = rows.select("conv_id", "role", "head", "body", "tokens", "place", "system", "own", "to_end", F.explode(copies).alias("c"))
     placed = placed.select("*", "c.window", "c.again").drop("c")
+    # Without new turns there is no next window, and the sum is null.
+    fresh = F.sum(F.when(~F.col("again"), F.col("own"))).over(Window.partitionBy("conv_id", "window"))
+    placed = placed.withColumn("fresh", fresh).where(
+        ~F.col("again") | (F.col("to_end") + F.col("fresh") + F.coalesce("system.tokens", F.lit(0)) <= budget)
+    )
 
     lead_in = F.when((F.col("window") > 0) & F.col("system").isNotNull(), F.col("system"))
     within = Window.partitionBy("conv_id", "window").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
