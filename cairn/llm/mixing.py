@@ -13,7 +13,9 @@ one number per domain, leave the executors; each step is replayed on the
 stored posteriors, so there is no state to lose.
 
 Null and empty texts have no tokens and keep the rate of their posterior.
-Labels whose document or domain is null are ignored.
+Labels whose document or domain is null are ignored. Where the labelled
+documents know one domain only, all documents belong to it; without any,
+they belong to all domains alike and keep their rate.
 """
 
 from __future__ import annotations
@@ -47,16 +49,20 @@ def _words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, WORD_SEPARATORS))
 
 
-def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str]) -> PipelineModel:
-    """A classifier of word lists (column ``words``) into ``domains``,
-    learned from ``labels`` (``id``, ``domain``)."""
+def labelled_words(docs: DataFrame, labels: DataFrame, domains: list[str]) -> DataFrame:
+    """The word lists (``words``) of documents in ``labels`` (``id``,
+    ``domain``), each with the place of its domain as ``label``."""
     classes = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
     known = labels.where("id IS NOT NULL").select("id", classes.cast("double").alias("label")).where("label >= 0").dropDuplicates(["id"])
     share = min(1.0, LABELLED_SAMPLE / max(1, known.count()))
     drawn = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
     training = docs.join(drawn, "id").select("label", _words(F.col("text")).alias("words"))
-    training = stored(training, "labelled-words")
-    vector = CountVectorizerModel.from_vocabulary(telling_words(training, len(domains)), inputCol="words", outputCol="features")
+    return stored(training, "labelled-words")
+
+
+def fit_domains(training: DataFrame, k: int) -> PipelineModel:
+    """A classifier of word lists into ``k`` domains."""
+    vector = CountVectorizerModel.from_vocabulary(telling_words(training, k), inputCol="words", outputCol="features")
     vector = vector.setBinary(True)
     features = vector.transform(training).select("label", "features")
     model = LogisticRegression(family="multinomial", maxIter=40, regParam=2e-4).fit(features)
@@ -83,8 +89,15 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str]) ->
     """Per document (``id``, ``text``) its ``n_tokens`` and ``posterior``,
     an array in the order of ``domains``."""
     worded = docs.select("id", _words(F.col("text")).alias("words"))
-    scored = fit_domains(docs, labels, domains).transform(worded)
-    return scored.select("id", F.size("words").cast("long").alias("n_tokens"), vector_to_array("probability").alias("posterior"))
+    k, training = len(domains), labelled_words(docs, labels, domains)
+    known = [int(r["label"]) for r in training.select("label").distinct().collect()]
+    if len(known) > 1:
+        worded = fit_domains(training, k).transform(worded)
+        # The classifier ends with the last domain that has a label.
+        posterior = F.concat(vector_to_array("probability"), F.array(*[F.lit(0.0)] * (k - 1 - max(known))).cast("array<double>"))
+    else:
+        posterior = F.array(*[F.lit(float(i in known) if known else 1 / k) for i in range(k)])
+    return worded.select("id", F.size("words").cast("long").alias("n_tokens"), posterior.alias("posterior"))
 
 
 def _dot(posterior: str, weights: list[float]) -> Column:

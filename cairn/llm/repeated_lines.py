@@ -15,7 +15,8 @@ share a frequent word are compared in tiles of bounded size.
 Lines are ordered by document id and place in the text; of matching lines
 the later ones go. Sets of up to three words match only when equal, so
 folding settles them. Lines without words match nothing, and null texts
-have no lines.
+have no lines. Rows that share an id are documents of their own, in order
+of a hash of their texts; rows without an id are left alone.
 """
 
 from __future__ import annotations
@@ -292,10 +293,31 @@ def _matches_of(undecided: DataFrame, words: DataFrame, docs: DataFrame) -> Data
     return found.applyInArrow(tile_matches, "doc long, line int, first_doc long, first_line int")
 
 
+def numbered_if_repeated(docs: DataFrame, id_col: str, text_col: str) -> DataFrame | None:
+    """The documents with a number ``__row`` for each row that has an id, in
+    order of the ids; None where the ids do as they are."""
+    ids = docs.select(F.col(id_col).alias("id")).where("id IS NOT NULL")
+    if dict(ids.dtypes)["id"] in ("bigint", "int") and not ids.groupBy("id").count().where("count > 1").take(1):
+        return None
+    ordered = docs.orderBy(F.col(id_col), F.xxhash64(F.col(text_col)))
+    return stored(ordered.withColumn("__row", F.when(F.col(id_col).isNotNull(), F.monotonically_increasing_id())), "numbered-documents")
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per line that matches an earlier one: ``doc_id``, ``line``
     (from 0) and ``first_doc`` and ``first_line``, an earlier match."""
-    docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("doc IS NOT NULL AND text IS NOT NULL")
+    numbered = numbered_if_repeated(docs, id_col, text_col)
+    if numbered is None:
+        return _repeated_lines(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")))
+    found = _repeated_lines(numbered.select(F.col("__row").alias("doc"), F.col(text_col).alias("text")))
+    later = numbered.select(F.col("__row").alias("doc_id"), F.col(id_col).alias("later"))
+    first = numbered.select(F.col("__row").alias("first_doc"), F.col(id_col).alias("first"))
+    return found.join(later, "doc_id").join(first, "first_doc").select(F.col("later").alias("doc_id"), "line", F.col("first").alias("first_doc"), "first_line")
+
+
+def _repeated_lines(docs: DataFrame) -> DataFrame:
+    """The repeated lines of texts whose ``doc`` is a number of their own."""
+    docs = docs.where("doc IS NOT NULL AND text IS NOT NULL")
     counts = word_counts(docs, "text")
     # A quarter of a doubling is one step of rarity.
     rank = docs.sparkSession.sparkContext.broadcast(np.minimum(4 * np.log2(counts + 1), 255).astype(np.uint64))
@@ -330,12 +352,26 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return repeated.select(F.col("doc").alias("doc_id"), "line", F.col("match.doc").alias("first_doc"), F.col("match.line").alias("first_line"))
 
 
+def without_lines(text: str | Column, gone: str | Column) -> Column:
+    """A text without the lines whose numbers are in ``gone``."""
+
+    def cut(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+        out = []
+        for text, lines in zip(texts, numbers):
+            dropped = set(lines.as_py() or ())
+            out.append("\n".join(x for i, x in enumerate(text.as_py().split("\n")) if i not in dropped) if dropped else None)
+        return pa.array(out, pa.string())
+
+    return F.arrow_udf(cut, "string")(text, gone)
+
+
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without their repeated lines, other columns unchanged.
     Documents of which nothing is left go; those that were empty stay."""
-    gone = repeated_lines(docs, id_col, text_col).groupBy(F.col("doc_id").alias(id_col)).agg(F.collect_set("line").alias("__gone"))
-    joined = docs.join(gone, id_col, "left")
-    kept = F.filter(F.split(F.col(text_col), "\n"), lambda _, i: ~F.array_contains("__gone", i))
-    text = F.when(F.col("__gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    left = joined.withColumn(text_col, text).where(F.col("__gone").isNull() | F.col(text_col).rlike(r"[^ \t-\r]"))
-    return left.select(*docs.columns)
+    numbered = numbered_if_repeated(docs, id_col, text_col)
+    rows = docs.withColumn("__row", F.col(id_col)) if numbered is None else numbered
+    found = _repeated_lines(rows.select(F.col("__row").alias("doc"), F.col(text_col).alias("text")))
+    gone = found.groupBy(F.col("doc_id").alias("__row")).agg(F.collect_set("line").alias("__gone"))
+    joined = rows.join(gone, "__row", "left")
+    left = joined.withColumn(text_col, F.when(F.col("__gone").isNull(), F.col(text_col)).otherwise(without_lines(text_col, "__gone")))
+    return left.where(F.col("__gone").isNull() | F.col(text_col).rlike(r"[^ \t-\r]")).select(*docs.columns)
