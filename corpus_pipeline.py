@@ -41,10 +41,12 @@ def decontamination(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 
 def mixing(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents to use, with ``rate`` and the number of ``copies``."""
+    """The documents to use, with ``rate`` and the number of ``copies``,
+    which replace columns of these names. Rows that share an id get the
+    lowest of their rates; rows without an id stay, without a rate."""
     labels = labelled_domains(read_table(spark, base_dir, "labels"))
-    rates = mix_to_targets(docs, labels, TARGET_SHARES).select(F.col("id").alias("doc_id"), "rate", "copies").dropDuplicates(["doc_id"])
-    return docs.join(rates, "doc_id", "left").where("copies IS NULL OR copies > 0")
+    rates = mix_to_targets(docs, labels, TARGET_SHARES).groupBy(F.col("id").alias("doc_id")).agg(F.min("rate").alias("rate"), F.min("copies").alias("copies"))
+    return docs.drop("rate", "copies").join(rates, "doc_id", "left").where("copies IS NULL OR copies > 0")
 
 
 STAGES = [
