@@ -6,13 +6,16 @@ Smith-Waterman, which also scores copies with words changed, dropped or
 added. Only alignments that cannot reach the asked score are left out:
 those where too few of the item's words occur near the shared pair.
 
-Words are compared in lower case and without punctuation. Null and empty
-texts match nothing, nor do items of fewer than three words. A copy in
-which no two neighbouring words of the item are left is not found.
+Words are compared in lower case and without punctuation. In scripts
+without spaces every letter counts as a word. Null and empty texts match
+nothing, nor do items of fewer than three words, or of fewer than eight
+letters in such scripts, which would be found in texts of any kind. A copy
+in which no two neighbouring words of the item are left is not found.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -25,10 +28,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LEAST_WORDS = 3
+LEAST_WORDS, LEAST_LETTERS = 3, 8
 MATCH, MISMATCH, GAP = 2, -1, -1
 PUNCTUATION = b""".,;:!?"'`()[]{}<>|*#$%&~^_=+/\\"""
 
+# Letters of Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+SPACELESS = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+SPACELESS_PUNCTUATION = re.compile("[\u3000-\u303f\uff00-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+
 # Words of the items that tasks hold at once. A larger benchmark is taken
 # in several blocks, each compared with all documents.
 BLOCK_WORDS = 1 << 21
@@ -37,7 +44,16 @@ PART_WORDS = 1 << 14
 
 
 def plain_words(text: str | None) -> list[bytes]:
-    return (text or "").lower().encode().translate(None, PUNCTUATION).split()
+    text = (text or "").lower()
+    if not text.isascii() and SPACELESS.search(text):
+        text = SPACELESS.sub(r" \g<0> ", SPACELESS_PUNCTUATION.sub(" ", text))
+    return text.encode().translate(None, PUNCTUATION).split()
+
+
+def is_telling(item: str | None, words: list[bytes]) -> bool:
+    """Whether an item is long enough to be told from common phrases."""
+    letters = len(SPACELESS.findall(item or ""))
+    return letters >= LEAST_LETTERS or len(words) - letters >= LEAST_WORDS
 
 
 @dataclass
@@ -82,7 +98,7 @@ def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
     ids, texts, size = [], [], 0
     for row in benchmark.toLocalIterator():
         words = plain_words(row["item"])
-        if len(words) < LEAST_WORDS:
+        if not is_telling(row["item"], words):
             continue
         if ids and size + len(words) > BLOCK_WORDS:
             yield index_items(ids, texts)

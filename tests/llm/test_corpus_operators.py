@@ -168,6 +168,13 @@ def test_many_copies_with_the_same_edits_are_found(spark, block, monkeypatch):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, "item 1") for i, _ in copies}
 
 
+def test_items_in_scripts_without_spaces(spark):
+    items = [(1, "长江流经哪些省份最后注入哪个海?"), (2, "北京市"), (3, "แม่น้ำสายใดยาวที่สุดในประเทศ")]
+    rows = [(0, "问题:长江流经哪些省份,最后注入哪个海?答案在下面。"), (1, "长江流经哪几个省份最后注入哪片海"), (2, "我们昨天在北京市吃了晚饭"), (3, "ถาม แม่น้ำสายใดยาวที่สุดในประเทศ ตอบ"), (4, "no such text")]
+    found = decontamination.find_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 1), (1, 1), (3, 3)}
+
+
 def test_item_search_matches_full_alignment():
     """Against aligning every item with the whole text, in texts of few
     different words, where most pairs are shared."""
