@@ -149,9 +149,22 @@ def line_sets(text: str | Column, rank: Broadcast) -> Column:
     return F.arrow_udf(sets, kind)(text)
 
 
+def _may_match(rows: dict[str, np.ndarray], one: np.ndarray | int, other: np.ndarray) -> np.ndarray:
+    """Whether rows that share a word may belong to matching lines, by their
+    sizes, the places of the word and the parity maps."""
+    size, size_other = rows["size"][one], rows["size"][other]
+    need = -(-4 * (size + size_other) // 9)
+    at, at_other = rows["place"][one], rows["place"][other]
+    possible = np.minimum(at, at_other) + 1 + np.minimum(size - at - 1, size_other - at_other - 1)
+    apart = sum(np.bitwise_count((m[one] ^ m[other]).view(np.uint64)).astype(np.int64) for m in (rows["map1"], rows["map2"]))
+    # Every word that differs changes one bit of the two maps.
+    return (5 * np.minimum(size, size_other) >= 4 * np.maximum(size, size_other)) & (possible >= need) & (apart <= size + size_other - 2 * need)
+
+
 def _candidates(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
     """Earlier lines that may match, for rows sorted by tile and line."""
-    word, size, place = rows["tile"], rows["size"].astype(np.int64), rows["place"].astype(np.int64)
+    rows = rows | {name: rows[name].astype(np.int64) for name in ("size", "place")}
+    word = rows["tile"]
     total = len(word)
     first = np.concatenate(([True], word[1:] != word[:-1])) if total else np.zeros(0, bool)
     start = np.flatnonzero(first)[np.cumsum(first) - 1] if total else np.zeros(0, np.int64)
@@ -161,13 +174,7 @@ def _candidates(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
     active, step = np.flatnonzero(rank > 0), 0
     while len(active):
         other = start[active] + step
-        sizes, sizes_other = size[active], size[other]
-        need = -(-4 * (sizes + sizes_other) // 9)
-        at, at_other = place[active], place[other]
-        possible = np.minimum(at, at_other) + 1 + np.minimum(sizes - at - 1, sizes_other - at_other - 1)
-        apart = sum(np.bitwise_count((m[active] ^ m[other]).view(np.uint64)).astype(np.int64) for m in (rows["map1"], rows["map2"]))
-        # Every word that differs changes one bit of the two maps.
-        hit = (5 * np.minimum(sizes, sizes_other) >= 4 * np.maximum(sizes, sizes_other)) & (possible >= need) & (apart <= sizes + sizes_other - 2 * need)
+        hit = _may_match(rows, active, other)
         later.append(active[hit])
         earlier.append(other[hit])
         found[active[hit]] += 1
@@ -245,6 +252,23 @@ def line_words(text: str | Column) -> Column:
     return F.arrow_udf(codes, "array<long>")(text)
 
 
+def possible_rows(tile: pa.Table) -> pa.Table:
+    """The lines of a tile, marked ``asks`` or not, that may match an
+    earlier or later line of the other side."""
+    tile = tile.sort_by([("asks", "ascending"), ("size", "ascending")]).combine_chunks()
+    rows = {name: tile[name].to_numpy() for name in ("doc", "line", "map1", "map2")} | {name: tile[name].to_numpy().astype(np.int64) for name in ("size", "place")}
+    asks, doc, line, size = tile["asks"].to_numpy(), rows["doc"], rows["line"], rows["size"]
+    others = int(np.count_nonzero(~asks))
+    found = np.zeros(len(asks), bool)
+    for x in range(others, len(asks)):
+        near = np.arange(*np.searchsorted(size[:others], (-(-4 * size[x] // 5), 5 * size[x] // 4 + 1)))
+        near = near[(doc[near] < doc[x]) | (doc[near] == doc[x]) & (line[near] < line[x])]
+        hits = near[_may_match(rows, x, near)]
+        found[hits] = True
+        found[x] = len(hits) > 0
+    return tile.filter(pa.array(found)).select(["word", "doc", "line", "size"])
+
+
 def tile_matches(tile: pa.Table) -> pa.Table:
     """For each line marked ``asks``, the earliest of the tile's other
     lines that matches it, decided on full sets."""
@@ -274,18 +298,33 @@ def tile_matches(tile: pa.Table) -> pa.Table:
     return pa.table({"doc": doc[later], "line": line[later], "first_doc": doc[earlier], "first_line": line[earlier]})
 
 
-def _matches_of(undecided: DataFrame, words: DataFrame, docs: DataFrame) -> DataFrame:
-    """Matches of the lines ``undecided`` among all that share a word of
-    their prefix. Only matches leave the tiles."""
+def _asking_tiles(undecided: DataFrame, words: DataFrame) -> DataFrame:
+    """The rows of ``words`` in tiles (word, row, column) in which each line
+    ``undecided``, marked ``asks``, meets all lines that share the word."""
     mine = words.join(undecided, ["doc", "line"])
     cuts = mine.groupBy("word").agg(F.ceil(F.sum("size") / TILE_WORDS).alias("rows"))
     theirs = words.join(cuts, "word")
     cuts = stored(theirs.groupBy("word", "rows").agg(F.ceil(F.sum("size") / TILE_WORDS).alias("columns")), "tile-cuts")
     numbers = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     place = lambda n: F.pmod(F.xxhash64("doc", "line"), n)
-    asking = mine.join(cuts, "word").select("word", "doc", "line", F.lit(True).alias("asks"), place("rows").alias("row"), numbers("columns").alias("column"))
-    asked = words.join(cuts, "word").select("word", "doc", "line", F.lit(False).alias("asks"), numbers("rows").alias("row"), place("columns").alias("column"))
-    tiles = stored(asking.unionByName(asked), "line-tiles")
+    asking = mine.join(cuts, "word").select(*words.columns, F.lit(True).alias("asks"), place("rows").alias("row"), numbers("columns").alias("column"))
+    asked = words.join(cuts, "word").select(*words.columns, F.lit(False).alias("asks"), numbers("rows").alias("row"), place("columns").alias("column"))
+    return asking.unionByName(asked)
+
+
+def _open_words(undecided: DataFrame, words: DataFrame) -> DataFrame:
+    """The rows of ``words`` by which a line ``undecided`` and an earlier one
+    may match, as far as sizes and parity maps tell."""
+    mine = stored(likely_members(words, undecided, "doc", "line").join(undecided, ["doc", "line"]).select("word").distinct(), "undecided-words")
+    near = stored(likely_members(words, mine, "word"), "shared-words")
+    found = _asking_tiles(undecided, near).groupBy("word", "row", "column").applyInArrow(possible_rows, "word int, doc long, line int, size int")
+    return stored(found.distinct(), "open-words")
+
+
+def _matches_of(undecided: DataFrame, words: DataFrame, docs: DataFrame) -> DataFrame:
+    """Matches of the lines ``undecided`` among all that share a word of
+    their prefix. Only matches leave the tiles."""
+    tiles = stored(_asking_tiles(undecided, words).select("word", "row", "column", "doc", "line", "asks"), "line-tiles")
     needed = tiles.select("doc", "line").distinct()
     every = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "words"))
     sets = likely_members(every, needed, "doc", "line").join(needed, ["doc", "line"]).select("doc", "line", line_words("words").alias("codes"))
@@ -343,7 +382,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     undecided = pairs.groupBy("doc", "line").agg(F.max("more").alias("more")).where("more").join(matched, ["doc", "line"], "left_anti").select("doc", "line")
     undecided = stored(undecided, "undecided-lines")
     if undecided.take(1):
-        matched = matched.unionByName(_matches_of(undecided, words, docs))
+        matched = matched.unionByName(_matches_of(undecided, _open_words(undecided, words), docs))
 
     match = F.min(F.struct(F.col("first_doc").alias("doc"), F.col("first_line").alias("line"))).alias("match")
     earliest = matched.groupBy(at.alias("at")).agg(match)

@@ -13,5 +13,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to a new table under the shared checkpoint folder and
     reads it back, which also cuts its lineage."""
     path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -17,7 +17,7 @@ from xxhash import xxh3_64_intdigest
 WORD_SEPARATORS = r"[ \t-\r]+"
 
 # Bytes of text whose words are held in memory at once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[bytes]]:

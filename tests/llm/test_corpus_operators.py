@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cairn.llm import components, decontamination, full_text_index, mixing, near_duplicates, repeated_lines, repeated_passages
 
@@ -99,6 +100,19 @@ def test_lines_whose_first_candidates_fail(spark, monkeypatch):
     assert {r["doc"]: r["first_doc"] for r in found} == {10: 9}
 
 
+def test_undecided_lines_are_compared_with_likely_ones_only(spark):
+    """Lines that share a word but differ in most others need no full sets."""
+    texts = [" ".join(["shared", *(f"w{i}-{k}" for k in range(19))]) for i in range(30)]
+    texts += [" ".join(["shared", *(f"v{k}" for k in range(n))]) for n in (19, 18)]
+    rank = spark.sparkContext.broadcast(np.zeros(repeated_lines.COUNTED_PLACES, np.uint64))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
+    lines = frame.select("doc", F.explode(repeated_lines.line_sets("text", rank)).alias("l")).select("doc", "l.*")
+    # One word for all, as if each line began with the shared one.
+    words = lines.select("doc", "line", "map1", "map2", "size", F.lit(0).alias("place"), F.lit(7).alias("word"))
+    found = repeated_lines._open_words(lines.where("doc >= 20").select("doc", "line"), words)
+    assert {r["doc"] for r in found.collect()} == {30, 31}
+
+
 def test_short_repeated_lines(spark):
     texts = ["All rights reserved.\n\n版权所有\na b c d\none two three", "版权所有\n \nreserved. All rights\none two four\nd c b a e", "a b c x\nAll rights\n\n版权"]
     rows = repeated_lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
