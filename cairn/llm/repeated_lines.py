@@ -209,12 +209,15 @@ def in_tiles(words: DataFrame) -> DataFrame:
     one. A frequent word's lines are dealt into blocks, and each two blocks
     make a tile."""
     crowded = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > TILE_LINES)
-    crowded = crowded.select("word", F.ceil(F.col("n") * 2 / TILE_LINES).alias("blocks"))
+    # Of all rows, fewer than one in TILE_LINES can name a crowded word.
+    crowded = F.broadcast(crowded.select("word", F.ceil(F.col("n") * 2 / TILE_LINES).alias("blocks")))
     dealt = words.join(crowded, "word", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
     own = F.pmod(F.xxhash64("doc", "line"), "blocks")
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: (b != F.col("own")) | (F.col("blocks") == 1))
     dealt = dealt.withColumn("own", own).withColumn("other", F.explode(others))
-    return dealt.withColumn("tile", F.xxhash64("word", F.least("own", "other"), F.greatest("own", "other"))).drop("word", "blocks", "own", "other")
+    # Most words have one tile, whose number is short and packs well.
+    shared = F.xxhash64("word", F.least("own", "other"), F.greatest("own", "other"))
+    return dealt.withColumn("tile", F.when(F.col("blocks") == 1, F.col("word").cast("long")).otherwise(shared)).drop("word", "blocks", "own", "other")
 
 
 def same_lines(a: str | Column, b: str | Column) -> Column:
