@@ -34,6 +34,7 @@ from cairn.plans.common import (
     sql_ymd,
     with_parsed_dates,
 )
+from cairn.session import materialise
 from cairn.sources.claims import latest_versions, unknown_outcomes
 from cairn.sources.tables import read_table
 
@@ -249,7 +250,7 @@ VALIDATE_CLAIM_RECORDS_SQL = (
 
 def attach_outcomes_with_report(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """Labelled current claims, and the outcome rows naming unknown claims."""
-    cc = claims(spark, base_dir).select("claim_id", "agreement_reached")
+    cc = claims(spark, base_dir, "claim_id", "agreement_reached")
     paired = cc.join(labels(spark, base_dir), "claim_id", "inner").select(
         "claim_id", "agreement_reached", "claim_injury_type", "class_index"
     )
@@ -265,6 +266,7 @@ def attach_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     paired, unknown = attach_outcomes_with_report(spark, base_dir)
     log.warning("outcome rows naming no known claim: %d", unknown.count())
+    paired = materialise(paired)
     assert_unique(paired, ["claim_id"])
     return paired
 
