@@ -22,6 +22,7 @@ from cairn.plans.common import (
     labels,
     with_parsed_dates,
 )
+from cairn.session import materialise
 from cairn.sources.tables import CLAIM_RECORD_SCHEMA
 
 CATEGORY_COLUMNS = [
@@ -176,7 +177,7 @@ SELECT category, claim_injury_type, n, CAST(sum(n) OVER (PARTITION BY category)
 def box_stats_by_target(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box-plot figures of weekly wage per agreement class, wages above the
     95th percentile trimmed."""
-    return prof.box_stats_by_target(claims(spark, base_dir), "average_weekly_wage", "agreement_reached", 0.95)
+    return prof.box_stats_by_target(materialise(claims(spark, base_dir, "average_weekly_wage", "agreement_reached")), "average_weekly_wage", "agreement_reached", 0.95)
 
 
 BOX_STATS_BY_TARGET_SQL = f"""WITH {CURRENT_CLAIMS_CTE},
