@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from cairn.operators import sampling
+from cairn.operators import models, sampling
 from cairn.operators import shared_fits as sf
 
 
@@ -90,6 +90,18 @@ def test_rows_find_their_bucket_without_a_search_through_bounds(spark):
     assert sorted((r["kind"], r["__rank"]) for r in ranked.collect()) == [(k, i) for k in range(3) for i in range(1000)]
 
 
+def test_one_against_the_rest_shares_passes_and_agrees_with_the_estimator(spark):
+    rows = table(spark, classes=3, folds=1).withColumn("split", F.lit("train")).cache()
+    scored, jobs = jobs_of(spark, "against the rest", lambda: models.one_vs_rest_scores(rows, rows, "features", "label", 5))
+    assert jobs < 60
+    for c in range(3):
+        alone = LogisticRegression(regParam=1 / rows.count(), standardization=False, tol=1e-10, maxIter=500).fit(
+            rows.withColumn("label", (F.col("label") == c).cast("double")))
+        pairs = alone.transform(scored.drop("label")).select(F.col("scores")[c], models.probability_of(1)).collect()
+        assert np.allclose(*zip(*pairs), atol=2e-3)
+    assert scored.where("scores[3] <> 0 OR scores[4] <> 0").isEmpty()
+
+
 @pytest.mark.parametrize("fit", [sf.fit_networks, sf.fit_perceptrons])
 def test_rows_stored_class_by_class_teach_both_classes(spark, fit):
     # A rare class in files of its own; the rows are made up for the test.
