@@ -9,6 +9,7 @@ import os
 import pytest
 
 from cairn.operators.neighbours import knn
+from cairn.operators.sampling import class_weights
 from cairn.operators.selection import chi2_feature_sum
 from cairn.sources import batches
 
@@ -41,6 +42,19 @@ def test_merge_resumes_after_a_stop_before_the_manifest(spark, sf0001, tmp_path,
     assert resumed.exceptAll(whole).count() == 0 and whole.exceptAll(resumed).count() == 0
 
 
+def test_class_weights_read_the_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(parts):
+        for part in parts:
+            seen.add(part.num_rows)
+            yield part
+
+    rows = spark.range(12).selectExpr("IF(id < 3, 'a', 'b') AS label").mapInArrow(count, "label string")
+    assert {r["label"]: (r["claims"], r["weight"]) for r in class_weights(rows, "label").collect()} == {"a": (3, 2.0), "b": (9, 12 / 18)}
+    assert seen.value == 12
+
+
 def test_equal_points_take_the_smallest_other_id(spark):
     points = spark.createDataFrame([(i, [0.25, 0.5]) for i in range(1000)], "id long, vec array<double>")
     rows = {r["id"]: r["nbr_id"] for r in knn(points, 1).collect()}
