@@ -26,10 +26,15 @@ from cairn.sources.tables import CLAIM_OUTCOME_SCHEMA, CLAIM_RECORD_SCHEMA
 from cairn.session import job_folder, path_exists
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, schema, files_per_trigger: int = 1) -> DataFrame:
+# Every micro-batch commits all partitions of the state, so their number
+# follows the size of the files, not how many there are.
+BATCH_BYTES = 1 << 30
+
+
+def table_stream(spark: SparkSession, base_dir: str, name: str, schema, bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """A file stream over the stored table ``name`` with a declared schema."""
     path = os.path.join(base_dir, f"{name}[.]parquet")
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger).parquet(path)
 
 
 def run_to_updates(stream: DataFrame, folder: str, query_name: str) -> str:
