@@ -12,6 +12,7 @@ from cairn.streaming import claims_stream
 
 STREAMS = [
     ("stream_claim_ingest", "claim_records", CLAIM_RECORD_SCHEMA),
+    ("stream_outcome_class_counts", "claim_outcomes", CLAIM_OUTCOME_SCHEMA),
 ]
 
 
