@@ -6,7 +6,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -46,6 +46,25 @@ def test_logistic_models_reach_the_optimum_of_the_estimator(spark):
     data.release()
 
 
+def test_multinomial_models_of_all_folds_reach_the_optimum_of_the_estimator(spark):
+    fold = F.pmod(F.xxhash64(vector_to_array("features")), F.lit(3)).cast("int")
+    rows = table(spark, classes=3, folds=1).withColumns({"fold": fold, "split": F.lit("train")})
+    data = sf.pack_folds(rows)
+    wide = sf.fit_multinomial(data, [0, 1, 2])
+    narrow = sf.fit_multinomial(data, [0, 2], {f: np.delete(w, 1, axis=1) for f, w in wide.items()})
+    for used, found in (([0, 1, 2], wide), ([0, 2], narrow)):
+        cells = sf.held_out_confusion(data, used, found)
+        for f in range(3):
+            part = rows.withColumn("x", array_to_vector(F.array(*[vector_to_array("features")[i] for i in used])))
+            train, held = part.where(F.col("fold") != f), part.where(F.col("fold") == f)
+            model = LogisticRegression(featuresCol="x", family="multinomial", regParam=1 / train.count(), standardization=False, tol=1e-10, maxIter=500).fit(train)
+            assert np.allclose(found[f][:, :-1], model.coefficientMatrix.toArray(), atol=2e-3)
+            assert np.allclose(found[f][:, -1] - found[f][:, -1].mean(), model.interceptVector.toArray(), atol=2e-3)
+            assert cells[f].sum() == held.count()
+            assert abs(np.trace(cells[f]) - model.transform(held).where("label = prediction").count()) <= 1
+    data.release()
+
+
 def test_perceptrons_separate_what_can_be_separated(spark):
     data = sf.pack_folds(table(spark, margin=0.3))
     found = sf.fit_perceptrons(data, [{"eta0": "1.0", "max_iter": "400"}, {"eta0": "0.1", "penalty": "l2", "max_iter": "5"}])
