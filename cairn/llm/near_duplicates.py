@@ -212,21 +212,23 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     )
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.slice("minima", i * BAND_MINIMA + 1, BAND_MINIMA)))
     members = signed.select("id", F.explode(bands).alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket", "first")
-    members = stored(members.join(shared, "bucket").select("bucket", "id", "first"), "buckets")
+    shared = members.groupBy("bucket").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = stored(members.join(shared, "bucket").select("bucket", "id", "first", "n"), "buckets")
 
     pairs = members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     links = _confirmed(pairs, signed, docs, shingle_words, percent)
+    # That tried every pair of a bucket of two, and most buckets that bring
+    # unlike documents together hold two.
+    members = members.where("n > 2").select("bucket", "id")
     turn, before = 0, float("inf")
     while True:
         components = connected_components(links)
-        placed = members.select("bucket", "id").join(components.withColumnRenamed("node", "id"), "id", "left")
+        placed = members.join(components.withColumnRenamed("node", "id"), "id", "left")
         placed = placed.select("bucket", "id", F.coalesce("component", "id").alias("component"))
         sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
         still_open = sizes.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count(F.lit(1)).alias("parts"))
         still_open = still_open.where("parts > 1").withColumn("open_pairs", (F.col("n") * F.col("n") - F.col("within")) / 2)
-        # The first comparison tried every pair of a bucket of two.
-        still_open = stored(still_open.where("n > 2"), "open-buckets")
+        still_open = stored(still_open, "open-buckets")
         rows, open_pairs = still_open.agg(F.sum("n"), F.sum("open_pairs")).first()
         if not rows:
             break
